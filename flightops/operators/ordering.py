@@ -3,8 +3,13 @@
 A window with no PARTITION BY moves every row into one task.  These helpers
 range-partition the rows on the sort key instead, number or sum rows inside
 each partition, and add per-partition offsets computed from one small
-aggregate (one row per partition).  The sort key must be unique so the
-result does not depend on how ties land after a shuffle.
+aggregate (one row per partition).
+
+Range bounds come from sampling, and a sample depends on the order rows
+reach it, so two evaluations of the same frame may cut it differently.  The
+numbered frame is therefore materialized once (see `materialize`) before its
+per-partition counts and its rows are combined.  The sort key must be unique so
+the numbering does not depend on how ties land.
 """
 
 from __future__ import annotations
@@ -12,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightops.session import materialize
+
 _LOCAL_BITS = (1 << 33) - 1
 
 
@@ -36,7 +43,7 @@ def _offsets(stats: DataFrame, cols: list[str]) -> DataFrame:
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
     """Add a 1-based row number following `order` over the whole DataFrame."""
-    ranged = _partitioned(df, order, partitions)
+    ranged = materialize(_partitioned(df, order, partitions))
     stats = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     off = _offsets(stats, ["__n"])
     return (ranged.join(off, "__pid")
@@ -50,7 +57,7 @@ def running_totals(df: DataFrame, order: list[Column], sums: dict[str, Column],
     base = df
     for name, expr in sums.items():
         base = base.withColumn(f"__v_{name}", expr)
-    ranged = _partitioned(base, order, partitions)
+    ranged = materialize(_partitioned(base, order, partitions))
     vals = [f"__v_{n}" for n in sums]
     stats = ranged.groupBy("__pid").agg(*[F.sum(v).alias(v) for v in vals])
     off = _offsets(stats, vals)

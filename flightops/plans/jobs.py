@@ -204,3 +204,119 @@ def weather_trigger_impact(spark: SparkSession, folder: str) -> DataFrame:
 def asset_cascade_rate(spark: SparkSession, folder: str) -> DataFrame:
     s = Stages.from_folder(spark, folder)
     return propagation.asset_cascade_rate(s.predictions, s.events, s.assets)
+
+
+# Classifier -----------------------------------------------------------------
+
+from flightops.operators import evaluation, features as feat  # noqa: E402
+from flightops.plans.classifier import CascadeModel  # noqa: E402
+
+
+def _model(spark: SparkSession, folder: str) -> CascadeModel:
+    return CascadeModel(Stages.from_folder(spark, folder))
+
+
+def training_set(spark: SparkSession, folder: str) -> DataFrame:
+    return _model(spark, folder).training_set
+
+
+def asof_weather(spark: SparkSession, folder: str) -> DataFrame:
+    s = Stages.from_folder(spark, folder)
+    return feat.asof_weather(s.telemetry, s.weather)
+
+
+def asof_labels(spark: SparkSession, folder: str) -> DataFrame:
+    s = Stages.from_folder(spark, folder)
+    return feat.asof_labels(s.telemetry, s.labels)
+
+
+def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.calendar_features(Stages.from_folder(spark, folder).telemetry)
+
+
+def duration_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.duration_hours(Stages.from_folder(spark, folder).leg_durations)
+
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    return _model(spark, folder).split_rows.select("event_id", "is_cascade", "split")
+
+
+def class_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.class_balance(_model(spark, folder).split_rows)
+
+
+def feature_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.feature_quality(_model(spark, folder).split_rows)
+
+
+def bucket_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.bucket_locations(_model(spark, folder).split_rows)
+
+
+def one_hot_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.one_hot_levels(_model(spark, folder).vocabulary, spark)
+
+
+def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return _model(spark, folder).feature_matrix
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    return _model(spark, folder).scaler.table(spark)
+
+
+def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return _model(spark, folder).coefficients
+
+
+def score_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _model(spark, folder).scored
+
+
+def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.classification_report(_model(spark, folder).test_scores)
+
+
+def performance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.performance_summary(_model(spark, folder).test_scores)
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.confusion_matrix(_model(spark, folder).test_scores)
+
+
+def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.roc_curve(_model(spark, folder).test_scores)
+
+
+def pr_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.pr_curve(_model(spark, folder).test_scores)
+
+
+def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.score_histogram(_model(spark, folder).test_scores)
+
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.threshold_sweep(_model(spark, folder).test_scores)
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.feature_importance(_model(spark, folder).coefficients)
+
+
+def effect_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return _model(spark, folder).effect_groups()
+
+
+def airport_effects(spark: SparkSession, folder: str) -> DataFrame:
+    return _model(spark, folder).airport_effects()
+
+
+def risk_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    return _model(spark, folder).risk_rankings()
+
+
+def model_metrics_record(spark: SparkSession, folder: str) -> DataFrame:
+    return _model(spark, folder).metrics_record()

@@ -1,8 +1,11 @@
 """Lazy wiring of every derived table from the raw inputs.
 
-`Stages` builds each table once per instance as a lazy DataFrame, so a job
-that needs several tables (say predictions and events) shares one plan and
-Spark can reuse its shuffles.  Nothing is computed until an action runs.
+`Stages` builds each table once per instance.  The two tables that many
+later stages read - the cleaned legs and the events - are materialized to
+the session's checkpoint folder the first time they are needed (when
+`materialize_stages` is on), so the expensive prefix of the plan runs once
+and a lost executor recomputes only from the stored copy.  Every other table
+stays a lazy DataFrame over them.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightops.operators import assets as assets_ops
 from flightops.operators import cleaning, events as event_ops, propagation, state, weather
+from flightops.session import materialize
 from flightops.sources.tables import FlightTables, load_tables
 
 
@@ -20,8 +24,10 @@ class Stages:
     """Derived tables of the operational pipeline, built lazily."""
 
     def __init__(self, tables: FlightTables, threshold_minutes: float = 20,
-                 horizon_hours: float = 48, max_depth: int = 5, turnaround_minutes: int = 45):
+                 horizon_hours: float = 48, max_depth: int = 5, turnaround_minutes: int = 45,
+                 materialize_stages: bool = True):
         self.tables = tables
+        self.materialize_stages = materialize_stages
         self.threshold_minutes = threshold_minutes
         self.horizon_hours = horizon_hours
         self.max_depth = max_depth
@@ -35,9 +41,12 @@ class Stages:
     def spark(self) -> SparkSession:
         return self.tables.flight_records.sparkSession
 
+    def _stored(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.materialize_stages else df
+
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_flights(self.tables.flight_records, self.tables.airport_lookup)
+        return self._stored(cleaning.clean_flights(self.tables.flight_records, self.tables.airport_lookup))
 
     @cached_property
     def assets(self) -> DataFrame:
@@ -49,7 +58,7 @@ class Stages:
 
     @cached_property
     def events(self) -> DataFrame:
-        return event_ops.build_events(self.registered)
+        return self._stored(event_ops.build_events(self.registered))
 
     @cached_property
     def dependencies(self) -> DataFrame:

@@ -23,6 +23,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", "16g")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -48,3 +49,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/flightops-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write `df` once to the checkpoint folder and return the re-read copy.
+
+    The frame is cached while the reliable checkpoint is written, so its
+    plan runs once; afterwards the cache is dropped and every consumer reads
+    the same stored rows (which also cuts the lineage).
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
