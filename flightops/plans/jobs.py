@@ -320,3 +320,75 @@ def risk_rankings(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_metrics_record(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder).metrics_record()
+
+
+# Runs with stored outputs ---------------------------------------------------
+
+from flightops.plans import refresh, report  # noqa: E402
+from flightops.session import scratch_path  # noqa: E402
+from flightops.streaming import jobs as streams  # noqa: E402
+
+
+def refresh_operational_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Run (or resume) every operational stage into a fresh output folder."""
+    return refresh.refresh_operational_tables(spark, folder, scratch_path(spark, "refresh"))
+
+
+def train_cascade_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return report.train_and_save(_model(spark, folder), scratch_path(spark, "model"))
+
+
+def cascade_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    report.write_report(m, scratch_path(spark, "report"))
+    return report.report_summary(m)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_flight_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the raw records into an appended legs table (run, then resume)."""
+    base = scratch_path(spark, "ingest")
+    lookup = load_tables(spark, folder).airport_lookup
+    for _ in range(2):  # the second start resumes from saved progress
+        _run(streams.start_flight_ingest(spark, f"{folder.rstrip('/')}/flight_records.parquet", lookup,
+                                         f"{base}/legs", f"{base}/progress"))
+    return spark.read.parquet(f"{base}/legs").select(*cleaning.CLEAN_COLUMNS)
+
+
+def _telemetry_table(spark: SparkSession, folder: str, base: str) -> str:
+    refresh.refresh_operational_tables(spark, folder, f"{base}/tables", until="leg_durations").collect()
+    return f"{base}/tables"
+
+
+def stream_triggers(spark: SparkSession, folder: str) -> DataFrame:
+    base = scratch_path(spark, "triggers")
+    tables = _telemetry_table(spark, folder, base)
+    schema = spark.read.parquet(f"{tables}/telemetry").schema
+    for _ in range(2):
+        _run(streams.start_trigger_stream(spark, f"{tables}/telemetry", schema, f"{base}/sink",
+                                          f"{base}/progress"))
+    return spark.read.parquet(f"{base}/sink").select(*propagation.TRIGGER_COLUMNS)
+
+
+def stream_asset_state(spark: SparkSession, folder: str) -> DataFrame:
+    base = scratch_path(spark, "state")
+    tables = _telemetry_table(spark, folder, base)
+    schema = spark.read.parquet(f"{tables}/telemetry").schema
+    durations = spark.read.parquet(f"{tables}/leg_durations")
+    for _ in range(2):
+        _run(streams.start_asset_state(spark, f"{tables}/telemetry", schema, durations, f"{base}/sink",
+                                       f"{base}/progress"))
+    return streams.read_keyed_sink(spark, f"{base}/sink", state.STATE_COLUMNS)
+
+
+def stream_airport_day_weather(spark: SparkSession, folder: str) -> DataFrame:
+    base = scratch_path(spark, "weather")
+    for _ in range(2):
+        _run(streams.start_airport_weather(spark, f"{folder.rstrip('/')}/flight_records.parquet",
+                                           f"{base}/sink", f"{base}/progress"))
+    return streams.read_keyed_sink(spark, f"{base}/sink", weather.WEATHER_COLUMNS)
