@@ -161,9 +161,11 @@ def leg_durations(telemetry: DataFrame) -> DataFrame:
 def downstream_events(events: DataFrame, max_depth: int = 5) -> DataFrame:
     """(event, hop, successor) for the next `max_depth` events in chain order."""
     w = chain_window()
-    nexts = F.array(*[F.struct(F.lit(h).alias("hop"), F.lead("event_id", h).over(w).alias("id"))
+    leads = events.select("event_id", *[F.lead("event_id", h).over(w).alias(f"__n{h}")
+                                        for h in range(1, max_depth + 1)])
+    nexts = F.array(*[F.struct(F.lit(h).alias("hop"), F.col(f"__n{h}").alias("id"))
                       for h in range(1, max_depth + 1)])
-    return (events.select("event_id", F.explode(nexts).alias("__n"))
+    return (leads.select("event_id", F.explode(nexts).alias("__n"))
             .where(F.col("__n.id").isNotNull())
             .select("event_id", F.col("__n.hop").cast("int").alias("hop"),
                     F.col("__n.id").alias("downstream_event_id")))

@@ -1,22 +1,15 @@
 """Reference SQL of the queries whose result plain SQL can state.
 
-Each query's SQL lives in a `.sql` file beside the module that computes it
-(`flightops/operators/sql/`), written for DuckDB over the raw tables
-registered as views under their own names.  Tests run both and compare.
+The statements live beside the operators they check, in
+`flightops.operators.reference_sql`; this module only exposes them by query
+name.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from flightops.operators.reference_sql import REFERENCE_SQL
 
 
 def oracle_queries() -> dict[str, str]:
-    """Map of query name to its reference SQL text."""
-    folder = resources.files("flightops.operators") / "sql"
-    if not folder.is_dir():
-        return {}
-    out = {}
-    for item in sorted(folder.iterdir(), key=lambda p: p.name):
-        if item.name.endswith(".sql"):
-            out[item.name[:-4]] = item.read_text()
-    return out
+    """Map of query name to its reference SQL text (DuckDB dialect)."""
+    return dict(REFERENCE_SQL)
