@@ -38,26 +38,40 @@ def _wall_seconds(local: Column) -> Column:
     return F.unix_timestamp(local)
 
 
-def local_to_utc(local: Column, zone: Column) -> Column:
+def _convert(wall: Column, tz: Column) -> Column:
+    """Instant of wall-clock seconds `wall` in zone `tz`, null in gaps and repeats."""
+    instant = F.to_utc_timestamp(F.timestamp_seconds(wall), tz)
+    secs = F.unix_seconds(instant)
+
+    def back(offset: int) -> Column:
+        return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(secs + offset), tz))
+
+    gap = back(0) != wall
+    repeated = (back(3600) == wall) | (back(-3600) == wall)
+    return F.when(gap | repeated, None).otherwise(instant)
+
+
+def local_to_utc(local: Column, zone: Column, known_zones: list[str] | None = None) -> Column:
     """Instant of a naive local time in `zone` (null zone means UTC).
 
     Local times that do not exist (spring-forward gap) or occur twice
     (fall-back repeat) give null.  A time is in a gap when converting back
     does not reproduce it, and repeated when a neighbouring hour's instant
     shows the same wall clock.
-    """
-    tz = F.coalesce(zone, F.lit("UTC"))
-    wall = _wall_seconds(local)
-    as_utc_wall = F.timestamp_seconds(wall)
-    instant = F.to_utc_timestamp(as_utc_wall, tz)
-    secs = F.unix_seconds(instant)
 
-    def back(offset: int) -> Column:
-        return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(secs + offset), tz))
+    Zone conversion with a column zone resolves the zone name on every call.
+    The zones that occur are a short, known list, so each gets its own branch
+    with a literal zone, resolved once when the expression is compiled; any
+    other zone takes the general per-row branch.
+    """
+    from flightops.operators.airports import STATE_ZONES
 
-    gap = back(0) != wall
-    repeated = (back(3600) == wall) | (back(-3600) == wall)
-    return F.when(wall.isNull(), None).when(gap | repeated, None).otherwise(instant)
+    zones = known_zones if known_zones is not None else list(STATE_ZONES)
+    wall = _wall_seconds(local)
+    expr = F.when(wall.isNull(), None).when(zone.isNull() | (zone == "UTC"), F.timestamp_seconds(wall))
+    for z in zones:
+        expr = expr.when(zone == z, _convert(wall, F.lit(z)))
+    return expr.otherwise(_convert(wall, zone))
 
 
 def minutes_between(start: Column, end: Column) -> Column:

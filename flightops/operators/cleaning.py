@@ -129,19 +129,27 @@ def with_utc_times(df: DataFrame, zones: DataFrame) -> DataFrame:
             .drop("__otz", "__dtz"))
 
 
-def converted_legs(records: DataFrame, lookup: DataFrame) -> DataFrame:
+def converted_legs(records: DataFrame, lookup: DataFrame, by_tail: bool = False) -> DataFrame:
     """Domestic, operated records with normalized tail, local and UTC times.
 
     No duplicate or overlap removal: one output row per qualifying record.
     Keeps every raw column plus the file-order columns when present.
+
+    With `by_tail` the filtered records are hash-partitioned by tail before
+    the time conversion.  The per-aircraft windows that follow need exactly
+    that partitioning, so this moves their shuffle ahead of the row-level
+    work instead of adding one: the conversion then runs spread over all
+    shuffle partitions even when the input arrives in few, large splits.
     """
     zones = _us_codes(lookup)
     codes = zones.select("Code")
     df = (records.where(operated_condition())
           .join(codes.withColumnRenamed("Code", "ORIGIN_AIRPORT_ID"), "ORIGIN_AIRPORT_ID", "left_semi")
-          .join(codes.withColumnRenamed("Code", "DEST_AIRPORT_ID"), "DEST_AIRPORT_ID", "left_semi"))
-    df = with_local_times(df).withColumn("TAIL_NUM", normalize_tail(F.col("TAIL_NUM")))
-    return with_utc_times(df, zones)
+          .join(codes.withColumnRenamed("Code", "DEST_AIRPORT_ID"), "DEST_AIRPORT_ID", "left_semi")
+          .withColumn("TAIL_NUM", normalize_tail(F.col("TAIL_NUM"))))
+    if by_tail:
+        df = df.repartition("TAIL_NUM")
+    return with_utc_times(with_local_times(df), zones)
 
 
 def with_delays(df: DataFrame) -> DataFrame:
@@ -185,13 +193,13 @@ def mark_overlaps(deduped: DataFrame) -> DataFrame:
 
 def dedupe_legs(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per (tail, scheduled departure): the first one reported."""
-    legs = converted_legs(records, lookup)
+    legs = converted_legs(records, lookup, by_tail=True)
     return mark_duplicates(legs).where(~F.col("__dup")).select(*DEDUPED_COLUMNS)
 
 
 def remove_overlaps(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Deduplicated legs without those overlapping the previous leg."""
-    legs = mark_overlaps(mark_duplicates(converted_legs(records, lookup)).where(~F.col("__dup")))
+    legs = mark_overlaps(mark_duplicates(converted_legs(records, lookup, by_tail=True)).where(~F.col("__dup")))
     return legs.where(~F.col("__overlap")).select(*DEDUPED_COLUMNS)
 
 
@@ -201,7 +209,7 @@ def clean_flights(records: DataFrame, lookup: DataFrame, keep_order: bool = Fals
     `records` must carry the file-order columns (see `read_table`).  With
     `keep_order` they stay in the output for later incremental merges.
     """
-    legs = mark_overlaps(mark_duplicates(converted_legs(records, lookup)).where(~F.col("__dup")))
+    legs = mark_overlaps(mark_duplicates(converted_legs(records, lookup, by_tail=True)).where(~F.col("__dup")))
     legs = with_delays(legs.where(~F.col("__overlap")))
     return legs.select(*CLEAN_COLUMNS, *(FILE_ORDER if keep_order else []))
 
@@ -249,7 +257,7 @@ def cleaning_funnel(records: DataFrame, lookup: DataFrame) -> DataFrame:
         F.count_if("scheduled_crossing").alias("scheduled_midnight_crossings"),
         F.count_if("actual_crossing").alias("actual_midnight_crossings"),
     )
-    marked = mark_overlaps(mark_duplicates(converted_legs(records, lookup)).where(~F.col("__dup")))
+    marked = mark_overlaps(mark_duplicates(converted_legs(records, lookup, by_tail=True)).where(~F.col("__dup")))
     leg_counts = marked.agg(
         F.count(F.lit(1)).alias("after_dedupe"),
         F.count_if(~F.col("__overlap")).alias("after_overlap"),
