@@ -292,11 +292,12 @@ def busiest_airports(clean: DataFrame, top: int = 10) -> DataFrame:
             .select("side", F.col("rank").cast("int"), "airport_id", "legs"))
 
 
-def approx_distinct_counts(clean: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_counts(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct counts of tails, airports and carrier flights.
 
-    `rsd` is the target relative standard deviation; 0.005 keeps the error
-    well inside 2% while each sketch stays a few kilobytes.
+    `rsd` is the target relative standard deviation of each sketch; 0.01
+    keeps the error near 1% (inside 2% with margin) while the sketch stays
+    small enough to merge cheaply across tasks.
     """
     pair = F.when(F.col("OP_UNIQUE_CARRIER").isNotNull() & F.col("MKT_CARRIER_FL_NUM").isNotNull(),
                   F.struct("OP_UNIQUE_CARRIER", "MKT_CARRIER_FL_NUM"))

@@ -295,17 +295,16 @@ def uncapped_features(split_rows: DataFrame, vocab: Vocabulary) -> DataFrame:
     return raw.select("event_id", "split", "is_cascade", F.concat(base, onehot).alias("features"))
 
 
-def fit_caps(features: DataFrame, size: int) -> dict[int, float]:
+def fit_caps(features: DataFrame, max_abs: list[float]) -> dict[int, float]:
     """Training 99th percentiles of features whose max |value| exceeds 1e10.
 
-    The max is one pass; the exact percentile runs only for the (normally
-    absent) offending features.
+    `max_abs` comes from the train statistics pass; the exact percentile
+    runs only for the (normally absent) offending features.
     """
-    train = features.where(F.col("split") == "train")
-    maxes = train.agg(*[F.max(F.abs(F.get(F.col("features"), i))).alias(f"m{i}") for i in range(size)]).first()
-    big = [i for i in range(size) if maxes[f"m{i}"] is not None and maxes[f"m{i}"] > CAP_TRIGGER]
+    big = [i for i, m in enumerate(max_abs) if m is not None and m > CAP_TRIGGER]
     if not big:
         return {}
+    train = features.where(F.col("split") == "train")
     q = train.agg(*[F.percentile(F.get(F.col("features"), i), F.lit(CAP_QUANTILE)).alias(f"q{i}")
                     for i in big]).first()
     return {i: float(q[f"q{i}"]) for i in big}

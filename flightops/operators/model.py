@@ -47,19 +47,38 @@ class Scaler:
         return spark.createDataFrame(rows, "position int, feature string, mean double, std double, scale double")
 
 
-def fit_scaler(features: DataFrame, names: list[str]) -> Scaler:
-    """Mean and population standard deviation of each train feature.
+@dataclass
+class TrainStats:
+    """Per-feature statistics of the train split from one distributed pass."""
+
+    count: float
+    mean: list[float]
+    variance: list[float]
+    max_abs: list[float]
+
+    def scaler(self, names: list[str]) -> Scaler:
+        n = self.count
+        pop = [((v * (n - 1) / n) if n > 0 else 0.0) ** 0.5 for v in self.variance]
+        return Scaler(features=names, mean=list(self.mean), std=pop)
 
-    One distributed pass with `Summarizer`; only the per-feature vectors
-    (one value per feature) reach the driver.
+
+def train_stats(features: DataFrame) -> TrainStats:
+    """Count, mean, sample variance and largest |value| of each train feature.
+
+    One `Summarizer` pass; only per-feature vectors reach the driver.
     """
     train = features.where(F.col("split") == "train").select(array_to_vector("features").alias("v"))
-    stats = train.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("v")).alias("s")).first()["s"]
-    n = float(stats["count"])
-    mean = [float(x) for x in stats["mean"].toArray()]
-    var = [float(x) for x in stats["variance"].toArray()]
-    pop = [((v * (n - 1) / n) if n > 0 else 0.0) ** 0.5 for v in var]
-    return Scaler(features=names, mean=mean, std=pop)
+    s = train.select(Summarizer.metrics("mean", "variance", "count", "max", "min")
+                     .summary(F.col("v")).alias("s")).first()["s"]
+    hi, lo = s["max"].toArray(), s["min"].toArray()
+    return TrainStats(count=float(s["count"]), mean=[float(x) for x in s["mean"].toArray()],
+                      variance=[float(x) for x in s["variance"].toArray()],
+                      max_abs=[max(abs(float(a)), abs(float(b))) for a, b in zip(hi, lo)])
+
+
+def fit_scaler(features: DataFrame, names: list[str]) -> Scaler:
+    """Mean and population standard deviation of each train feature."""
+    return train_stats(features).scaler(names)
 
 
 def balanced_weight(label: str, counts: dict[int, int]) -> Column:

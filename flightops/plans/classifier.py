@@ -57,9 +57,13 @@ class CascadeModel:
     def uncapped(self) -> DataFrame:
         return feat.uncapped_features(self.split_rows, self.vocabulary)
 
+    @cached_property
+    def uncapped_stats(self) -> mdl.TrainStats:
+        return mdl.train_stats(self.uncapped)
+
     @cached_property
     def caps(self) -> dict[int, float]:
-        return feat.fit_caps(self.uncapped, len(self.feature_names))
+        return feat.fit_caps(self.uncapped, self.uncapped_stats.max_abs)
 
     @cached_property
     def feature_matrix(self) -> DataFrame:
@@ -67,6 +71,9 @@ class CascadeModel:
 
     @cached_property
     def scaler(self) -> mdl.Scaler:
+        # Without caps the matrix is the uncapped one, whose statistics exist.
+        if not self.caps:
+            return self.uncapped_stats.scaler(self.feature_names)
         return mdl.fit_scaler(self.feature_matrix, self.feature_names)
 
     @cached_property

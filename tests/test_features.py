@@ -25,3 +25,15 @@ def test_split_follows_hash_order(spark):
     order = sorted((hashlib.md5(f"42:{e}".encode()).hexdigest(), e) for e, _ in rows)
     assert [got[e] for _, e in order[:6]] == ["test"] * 6
     assert [got[e] for _, e in order[6:12]] == ["validation"] * 6
+
+
+def test_caps_clip_only_extreme_features(spark):
+    from flightops.operators import model as mdl
+    rows = [(f"e{i}", "train", 0, [float(i), 1e12 if i == 99 else float(i)]) for i in range(100)]
+    df = spark.createDataFrame(rows, "event_id string, split string, is_cascade int, features array<double>")
+    caps = features.fit_caps(df, mdl.train_stats(df).max_abs)
+    assert list(caps) == [1]
+    expected = 98 + 0.01 * (1e12 - 98)  # linear interpolation at position 0.99 * 99
+    assert abs(caps[1] - expected) <= 1e-6 * expected
+    row = features.apply_caps(df, caps).where("event_id = 'e99'").first()["features"]
+    assert row == [99.0, caps[1]]
