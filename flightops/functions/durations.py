@@ -15,8 +15,13 @@ def seconds_to_hours(seconds: Column) -> Column:
 def duration_text_to_hours(text: Column) -> Column:
     """Hours of text like `1 days 02:30:00` (26.5); null when it does not parse."""
     def part(i: int) -> Column:
-        return F.try_cast(F.regexp_extract(text, DURATION_TEXT, i), "double")
+        return F.regexp_extract(text, DURATION_TEXT, i).try_cast("double")
 
     ok = text.rlike(DURATION_TEXT)
     hours = part(1) * 24 + part(2) + part(3) / 60 + part(4) / 3600
     return F.when(ok, hours)
+
+
+def coerce_numeric(col: Column) -> Column:
+    """A number from any value or text; 0 when it does not parse."""
+    return F.coalesce(F.trim(col.cast("string")).try_cast("double"), F.lit(0.0))

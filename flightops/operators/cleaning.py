@@ -109,9 +109,9 @@ def local_flight_times(records: DataFrame) -> DataFrame:
 
     An actual time with a null clock equals the scheduled one; an arrival
     before its departure (compared in local clocks, zones ignored) gains a
-    day, scheduled and actual pairs separately.
+    day, scheduled and actual pairs separately.  The tail is as reported.
     """
-    df = with_local_times(operated_flights(records)).withColumn("TAIL_NUM", normalize_tail(F.col("TAIL_NUM")))
+    df = with_local_times(operated_flights(records))
     return df.select(*LEG_ID_COLUMNS, "scheduled_dep_local", "scheduled_arr_local",
                      "actual_dep_local", "actual_arr_local")
 
@@ -158,8 +158,16 @@ def with_delays(df: DataFrame) -> DataFrame:
 
 
 def utc_flight_times(records: DataFrame, lookup: DataFrame) -> DataFrame:
-    """UTC instants of every domestic operated record (one row per record)."""
-    return converted_legs(records, lookup).select(*LEG_ID_COLUMNS, *UTC_COLUMNS)
+    """UTC instants of every domestic operated record (one row per record).
+
+    The tail is as reported; deduplication normalizes it.
+    """
+    zones = _us_codes(lookup)
+    codes = zones.select("Code")
+    df = (records.where(operated_condition())
+          .join(codes.withColumnRenamed("Code", "ORIGIN_AIRPORT_ID"), "ORIGIN_AIRPORT_ID", "left_semi")
+          .join(codes.withColumnRenamed("Code", "DEST_AIRPORT_ID"), "DEST_AIRPORT_ID", "left_semi"))
+    return with_utc_times(with_local_times(df), zones).select(*LEG_ID_COLUMNS, *UTC_COLUMNS)
 
 
 def _tail_window() -> Window:

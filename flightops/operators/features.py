@@ -163,7 +163,11 @@ def class_balance(split_rows: DataFrame) -> DataFrame:
                                          F.count_if(F.col("is_cascade") == 1).alias("cascades"))
     total = split_rows.agg(F.lit("all").alias("split"), F.count(F.lit(1)).alias("rows"),
                            F.count_if(F.col("is_cascade") == 1).alias("cascades"))
-    both = total.unionByName(per)
+    names = split_rows.sparkSession.createDataFrame(
+        [("all",), ("train",), ("validation",), ("test",)], "split string")
+    both = names.join(F.broadcast(total.unionByName(per)), "split", "left").select(
+        "split", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.col("cascades"), F.lit(0)).alias("cascades"))
     return both.withColumn("cascade_pct", F.try_divide(F.col("cascades") * 100.0, F.col("rows")))
 
 
@@ -174,7 +178,7 @@ def bucket_locations(split_rows: DataFrame, top: int = TOP_LOCATIONS) -> DataFra
     per-location counts, one row per airport.
     """
     counts = split_rows.groupBy("location").agg(F.count_if(F.col("split") == "train").alias("rows_in_train"))
-    w = Window.orderBy(F.col("rows_in_train").desc(), F.col("location").asc())
+    w = Window.orderBy(F.col("location").isNull().asc(), F.col("rows_in_train").desc(), F.col("location").asc())
     ranked = counts.withColumn(
         "__rank", F.when((F.col("rows_in_train") > 0) & F.col("location").isNotNull(), F.row_number().over(w)))
     keep = F.coalesce(F.col("__rank") <= top, F.lit(False))
@@ -268,8 +272,13 @@ def sanitize(col: Column) -> Column:
     return F.when(bad, F.lit(0.0)).otherwise(col)
 
 
-def feature_quality(split_rows: DataFrame) -> DataFrame:
-    """Infinite and missing counts per base feature, before sanitizing."""
+def feature_quality(split_rows: DataFrame, vocab: Vocabulary | None = None) -> DataFrame:
+    """Infinite and missing counts per named feature, before sanitizing.
+
+    Base features are counted in one aggregation pass.  One-hot indicators
+    are built from lookups and are always 0 or 1, so with a vocabulary they
+    are listed with zero counts.
+    """
     raw = raw_feature_columns(split_rows)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for n in BASE_FEATURES:
@@ -277,11 +286,16 @@ def feature_quality(split_rows: DataFrame) -> DataFrame:
         aggs += [F.count_if(F.abs(c) == F.lit(float("inf"))).alias(f"{n}__inf"),
                  F.count_if(c.isNull() | F.isnan(c)).alias(f"{n}__miss")]
     wide = raw.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"{n}__inf").alias("infinite_count"),
-                              F.col(f"{n}__miss").alias("missing_count"),
-                              F.try_divide(F.col(f"{n}__inf") * 100.0, F.col("__rows")).alias("infinite_pct"),
-                              F.try_divide(F.col(f"{n}__miss") * 100.0, F.col("__rows")).alias("missing_pct"))
-                     for n in BASE_FEATURES])
+    entries = []
+    for n in BASE_FEATURES:
+        entries.append((n, F.col(f"{n}__inf"), F.col(f"{n}__miss")))
+    if vocab is not None:
+        for n in vocab.feature_names()[len(BASE_FEATURES):]:
+            entries.append((n, F.lit(0).cast("long"), F.lit(0).cast("long")))
+    rows = F.array(*[F.struct(F.lit(n).alias("feature"), inf.alias("infinite_count"), miss.alias("missing_count"),
+                              F.try_divide(inf * 100.0, F.col("__rows")).alias("infinite_pct"),
+                              F.try_divide(miss * 100.0, F.col("__rows")).alias("missing_pct"))
+                     for n, inf, miss in entries])
     return wide.select(F.inline(rows))
 
 

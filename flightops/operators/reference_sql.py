@@ -120,13 +120,13 @@ WHERE CANCELLED = 0 AND nullif(upper(trim(TAIL_NUM)), '') IS NOT NULL AND CRS_DE
   AND CRS_ARR_TIME IS NOT NULL AND ORIGIN_AIRPORT_ID IS NOT NULL AND DEST_AIRPORT_ID IS NOT NULL"""
 
 LOCAL_FLIGHT_TIMES = f"""WITH {CONVERTED_CTE}
-SELECT tail AS TAIL_NUM, OP_UNIQUE_CARRIER, MKT_CARRIER_FL_NUM, ORIGIN_AIRPORT_ID, DEST_AIRPORT_ID,
+SELECT TAIL_NUM, OP_UNIQUE_CARRIER, MKT_CARRIER_FL_NUM, ORIGIN_AIRPORT_ID, DEST_AIRPORT_ID,
        day AS FL_DATE, sdep AS scheduled_dep_local, sarr AS scheduled_arr_local, adep AS actual_dep_local,
        aarr AS actual_arr_local
 FROM local_times"""
 
 UTC_FLIGHT_TIMES = f"""WITH {CONVERTED_CTE}
-SELECT tail AS TAIL_NUM, OP_UNIQUE_CARRIER, MKT_CARRIER_FL_NUM, ORIGIN_AIRPORT_ID, DEST_AIRPORT_ID,
+SELECT TAIL_NUM, OP_UNIQUE_CARRIER, MKT_CARRIER_FL_NUM, ORIGIN_AIRPORT_ID, DEST_AIRPORT_ID,
        day AS FL_DATE, scheduled_dep_utc, scheduled_arr_utc, actual_dep_utc, actual_arr_utc
 FROM converted"""
 

@@ -247,7 +247,8 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.feature_quality(_model(spark, folder).split_rows)
+    m = _model(spark, folder)
+    return feat.feature_quality(m.split_rows, m.vocabulary)
 
 
 def bucket_locations(spark: SparkSession, folder: str) -> DataFrame:

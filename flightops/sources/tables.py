@@ -38,12 +38,12 @@ def _fmt_of(path: str, fmt: str | None) -> str:
 
 def _cast(col: Column, source_type: DataType, target: DataType) -> Column:
     if isinstance(source_type, StringType) and isinstance(target, (IntegerType, LongType)):
-        return F.try_cast(F.try_cast(F.trim(col), "double"), target.simpleString())
+        return F.trim(col).try_cast("double").try_cast(target.simpleString())
     if isinstance(source_type, StringType) and isinstance(target, DoubleType):
-        return F.try_cast(F.trim(col), "double")
+        return F.trim(col).try_cast("double")
     if source_type == target:
         return col
-    return F.try_cast(col, target.simpleString())
+    return col.try_cast(target.simpleString())
 
 
 def conform(df: DataFrame, schema: StructType, required: list[str] = (),
