@@ -275,3 +275,15 @@ def asset_cascade_rate(predictions: DataFrame, events: DataFrame, assets: DataFr
     return per.join(util, "asset_id", "left").select(
         "asset_id", "triggers", "cascades", (F.col("cascades") / F.col("triggers")).alias("cascade_rate"),
         "total_downstream_delay", "avg_flights_per_day", "avg_hours_per_day")
+
+
+def route_ripple_summary(predictions: DataFrame, events: DataFrame) -> DataFrame:
+    """Ripple totals per (origin, destination) route of the trigger's leg.
+
+    Shows which routes' delays spread furthest along their aircraft's day.
+    """
+    ev = events.select(F.col("event_id").alias("trigger_event_num"), "origin", "destination")
+    agg = predictions.join(ev, "trigger_event_num", "left").groupBy("origin", "destination").agg(*_ripple_aggs())
+    return agg.select("origin", "destination", "triggers", "cascades", "total_trigger_delay",
+                      "total_downstream_delay", _amplification().alias("amplification"),
+                      (F.col("cascades") / F.col("triggers")).alias("cascade_rate"))

@@ -201,6 +201,11 @@ def weather_trigger_impact(spark: SparkSession, folder: str) -> DataFrame:
     return propagation.weather_trigger_impact(s.predictions, s.events, s.weather)
 
 
+def route_ripple_summary(spark: SparkSession, folder: str) -> DataFrame:
+    s = Stages.from_folder(spark, folder)
+    return propagation.route_ripple_summary(s.predictions, s.events)
+
+
 def asset_cascade_rate(spark: SparkSession, folder: str) -> DataFrame:
     s = Stages.from_folder(spark, folder)
     return propagation.asset_cascade_rate(s.predictions, s.events, s.assets)

@@ -117,3 +117,11 @@ def test_matches_brute_force_on_random_chains(spark):
     got = {r["trigger_event_num"]: (round(r["total_delay"], 6), r["impacted_events"], r["affected_event_count"])
            for r in propagation.predict_delay_impact(telemetry(spark, rows)).collect()}
     assert got == expected
+
+
+def test_route_summary_totals_match_network(spark):
+    tel = telemetry(spark, WORKED)
+    preds = propagation.predict_delay_impact(tel)
+    events = tel.select("event_id", "origin", "destination")
+    routes = propagation.route_ripple_summary(preds, events).collect()
+    assert len(routes) == 1 and routes[0]["triggers"] == 5 and routes[0]["amplification"] == 1.0
