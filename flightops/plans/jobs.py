@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightops.operators import airports, assets as assets_ops, cleaning
 from flightops.operators import events as event_ops, propagation, state, weather
+from flightops.operators import evaluation, features as feat
+from flightops.plans import refresh, report
+from flightops.plans.classifier import CascadeModel
 from flightops.plans.stages import Stages
+from flightops.session import scratch_path
 from flightops.sources.tables import load_tables
+from flightops.streaming import jobs as streams
 
 
 # Cleaning -------------------------------------------------------------------
@@ -213,8 +218,6 @@ def asset_cascade_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 # Classifier -----------------------------------------------------------------
 
-from flightops.operators import evaluation, features as feat  # noqa: E402
-from flightops.plans.classifier import CascadeModel  # noqa: E402
 
 
 def _model(spark: SparkSession, folder: str) -> CascadeModel:
@@ -330,9 +333,6 @@ def model_metrics_record(spark: SparkSession, folder: str) -> DataFrame:
 
 # Runs with stored outputs ---------------------------------------------------
 
-from flightops.plans import refresh, report  # noqa: E402
-from flightops.session import scratch_path  # noqa: E402
-from flightops.streaming import jobs as streams  # noqa: E402
 
 
 def refresh_operational_tables(spark: SparkSession, folder: str) -> DataFrame:
