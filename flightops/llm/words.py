@@ -50,8 +50,8 @@ def _geometric(ratio: int, size: int) -> np.ndarray:
 
 POWERS = Powers()
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+NOT_SPACE = np.ones(256, bool)
+NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -106,20 +106,25 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words_of(column, lower: bool = False, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
+def words_of(column, lower: bool = False, slice_bytes: int = SLICE_BYTES,
+             word_bytes: np.ndarray = NOT_SPACE) -> Iterator[Words]:
     """Words of a text column, a few texts at a time, so that memory stays bounded
-    by `slice_bytes` or the longest single text."""
+    by `slice_bytes` or the longest single text.
+
+    `lower` puts A-Z in lower case; `word_bytes` tells which UTF-8 bytes form words.
+    """
     data, offsets = text_buffers(column)
     first, n = 0, len(offsets) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1)
         part = data[offsets[first]:offsets[last]]
-        yield _split(first, _LOWER[part] if lower else part, offsets[first:last + 1] - offsets[first])
+        yield _split(first, _LOWER[part] if lower else part, offsets[first:last + 1] - offsets[first],
+                     word_bytes)
         first = last
 
 
-def _split(first: int, data: np.ndarray, offsets: np.ndarray) -> Words:
-    inside = ~_SPACE[data]
+def _split(first: int, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
+    inside = word_bytes[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.ones(len(data), bool)
