@@ -199,15 +199,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     searched = stored(classes.select(F.col("first").alias("id"), "signature"), "searched")
     copies = usable.join(classes.drop("signature"), same).where("id <> first").select(
         F.col("first").alias("a"), F.col("id").alias("b"))
-    text_of = texts.where("id is not null")
 
     def links(members: DataFrame, bands: np.ndarray, pair: Callable) -> DataFrame:
         buckets = int(searched.count() * len(bands) * 24 // BUCKET_BYTES) + 1
         pairs = (members.mapInArrow(_dealer(bands, buckets), DEALT)
                  .groupBy("bucket").applyInArrow(pair, "a long, b long").distinct().where("a <> b"))
-        likely = (pairs.join(searched.withColumnRenamed("id", "a"), "a")
-                  .join(searched.select(F.col("id").alias("b"), F.col("signature").alias("other")), "b")
-                  .mapInArrow(_pruner(percent / 100, miss), "a long, b long"))
+        likely = stored(pairs.join(searched.withColumnRenamed("id", "a"), "a")
+                        .join(searched.select(F.col("id").alias("b"), F.col("signature").alias("other")), "b")
+                        .mapInArrow(_pruner(percent / 100, miss), "a long, b long"), "likely")
+        # Texts are large, so those of the documents in question are picked once, then joined to both sides.
+        needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        text_of = stored(texts.join(needed, "id", "left_semi"), "compared")
         compared = (likely.join(text_of.withColumnRenamed("id", "a"), "a")
                     .join(text_of.select(F.col("id").alias("b"), F.col("text").alias("other")), "b"))
         return compared.mapInArrow(_verifier(size, percent), "a long, b long")
