@@ -4,12 +4,12 @@ Every rule votes 1, -1 or 0 (abstains).  False cases come in kinds that not
 every rule notices, so the model has one group of true cases and, for each
 rule, one group of false cases.  Expectation-maximisation estimates, without
 labels, how often each rule refuses the cases of each group.  Rows with the
-same votes count as one weighted pattern, so every step is a small aggregate,
-whatever the number of rows.
+same votes count as one weighted pattern.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,29 +51,36 @@ def vote_patterns(votes: DataFrame, rules: list[str]) -> DataFrame:
 
 
 def fit_label_model(patterns: DataFrame, rules: list[str], share: float = 0.8,
-                    rounds: int = 12, tolerance: float = 1e-3) -> LabelModel:
-    """The model that best explains the patterns; `share` of true cases is where the search starts."""
+                    rounds: int = 50, tolerance: float = 1e-4) -> LabelModel:
+    """The model that best explains the patterns; `share` of true cases is where the search starts.
+
+    Only the number of rows for each combination of votes is read, at most
+    3 ** rules numbers, so the estimate costs the same for any number of rows.
+    """
+    counts = [({r: row[r] for r in rules}, row["n"])
+              for row in patterns.groupBy(*rules).agg(F.sum("n").alias("n")).orderBy(*rules).collect()]
+    total = sum(n for _, n in counts)
     groups = range(len(rules) + 1)
     model = LabelModel(
         [share] + [(1 - share) / len(rules)] * len(rules),
         [dict.fromkeys(rules, TRUE)] + [{r: OWN if r == own else OTHER for r in rules} for own in rules])
-    for _ in range(rounds):
-        weights = patterns.withColumns(
-            {f"w{g}": w for g, w in zip(groups, model.weights({r: F.col(r) for r in rules}))})
-        total = sum((F.col(f"w{g}") for g in groups), F.lit(0.0))
-        cases = weights.withColumns({f"w{g}": F.col("n") * F.col(f"w{g}") / total for g in groups})
-        sums = cases.agg(F.sum("n").alias("n"), *[
-            F.struct(F.sum(f"w{g}").alias("all"),
-                     *[F.struct(F.sum(F.when(F.col(r) == -1, F.col(f"w{g}")).otherwise(0.0)).alias("refused"),
-                                F.sum(F.when(F.col(r) != 0, F.col(f"w{g}")).otherwise(0.0)).alias("voted")).alias(r)
-                       for r in rules]).alias(f"g{g}") for g in groups]).first()
-        if not sums["n"]:
-            break
+    for _ in range(rounds if total else 0):
         # Each estimate starts from one imagined case at the model's last rate.
+        cases = list(model.shares)
+        refused = [dict(rates) for rates in model.refused]
+        voted = [dict.fromkeys(rules, 1.0) for _ in groups]
+        for votes, n in counts:
+            weights = [share * math.prod(rates[r] if v == -1 else 1 - rates[r] for r, v in votes.items() if v)
+                       for share, rates in zip(model.shares, model.refused)]
+            for g in groups:
+                part = n * weights[g] / sum(weights)
+                cases[g] += part
+                for r, v in votes.items():
+                    refused[g][r] += part * (v == -1)
+                    voted[g][r] += part * (v != 0)
         fitted = LabelModel(
-            [(sums[f"g{g}"]["all"] + model.shares[g]) / (sums["n"] + 1) for g in groups],
-            [{r: min(1 - LIMIT, max(LIMIT, (sums[f"g{g}"][r]["refused"] + model.refused[g][r])
-                                    / (sums[f"g{g}"][r]["voted"] + 1))) for r in rules} for g in groups])
+            [c / (total + 1) for c in cases],
+            [{r: min(1 - LIMIT, max(LIMIT, refused[g][r] / voted[g][r])) for r in rules} for g in groups])
         change = max(abs(a - b) for a, b in zip(model.shares, fitted.shares))
         model = fitted
         if change < tolerance:
