@@ -29,7 +29,7 @@ from flightops.llm.words import POWERS, mix, prefix_sums, run_hashes
 
 PARTS = 3
 SLICE_CHARS = 1 << 20
-FOUND = "block int, keys binary, line_key long, id long, line_no int, line string"
+FOUND = "block int, keys binary, line_key long, id long, line_no int, line string, parts int"
 VARIANTS = "variant long, kind int, line_key long, id long, line_no int"
 REPLACED, WHOLE, DELETED = 0, 1, 2
 
@@ -100,11 +100,19 @@ def _variants(line: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The deletion neighbourhood of every line, as rows of `VARIANTS`."""
+    """The deletion neighbourhood of every line, as rows of `VARIANTS`.
+
+    Characters are deleted only in the parts (a bit mask) beside which another
+    line is equal; deleting elsewhere cannot match.
+    """
     for batch in batches:
         for row in batch.to_pylist():
             shorter, whole = _variants(row["line"])
-            places = mix(shorter + mix(np.arange(len(shorter), dtype=np.uint64)))
+            n = len(shorter)
+            at = np.concatenate([np.arange(p * n // PARTS, (p + 1) * n // PARTS)
+                                 for p in range(PARTS) if row["parts"] >> p & 1] or [np.empty(0, int)])
+            shorter = shorter[at]
+            places = mix(shorter + mix(at.astype(np.uint64)))
             keys = np.concatenate([places, whole, np.unique(shorter)])
             kinds = np.repeat([REPLACED, WHOLE, DELETED], [len(places), 1, len(keys) - len(places) - 1])
             same = [np.full(len(keys), row[c]) for c in ("line_key", "id", "line_no")]
@@ -117,7 +125,8 @@ def _emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def near_copies(lines: DataFrame) -> DataFrame:
     """`line_key` of the lines for which an earlier line is one edit away.
 
-    `lines` has one row for each different line: line_key, id, line_no, line.
+    `lines` has one row for each different line: line_key, id, line_no, line and
+    the `parts` in which it may differ from another.
     Each variant keeps only its earliest lines, so a variant that very many
     lines share costs one row for each line, not a pair for each two.
     """
@@ -183,12 +192,14 @@ def deduplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             at = candidates(lines)
             gone.append(np.unique(lines.keys[at][lookup.contains(known, lines.keys[at])]))
             parts = _part_keys(lines, at)
-            for i in at[lookup.contains(known, parts.ravel()).reshape(parts.shape).any(0)]:
+            hit = lookup.contains(known, parts.ravel()).reshape(parts.shape)
+            masks = (hit[:PARTS] << np.arange(PARTS)[:, None]).sum(0)
+            for i, mask in zip(at[hit.any(0)], masks[hit.any(0)]):
                 doc = int(np.searchsorted(lines.bounds, i, "right")) - 1
                 place = (int(ids[lines.first + doc]), int(i - lines.bounds[doc]))
                 line_key = int(lines.keys[i].view(np.int64))
                 if line_key not in rows or place < rows[line_key][:2]:
-                    rows[line_key] = (*place, lines.text(i))
+                    rows[line_key] = (*place, lines.text(i), int(mask))
         n = len(rows)
         return pa.table({
             "block": pa.array([key[0].as_py()] * (n + 1), pa.int32()),
@@ -196,15 +207,16 @@ def deduplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             "line_key": pa.array([None, *rows], pa.int64()),
             "id": pa.array([None, *(r[0] for r in rows.values())], pa.int64()),
             "line_no": pa.array([None, *(r[1] for r in rows.values())], pa.int32()),
-            "line": pa.array([None, *(r[2] for r in rows.values())], pa.string())})
+            "line": pa.array([None, *(r[2] for r in rows.values())], pa.string()),
+            "parts": pa.array([None, *(r[3] for r in rows.values())], pa.int32())})
 
     dealt = whole_rows.drop("row").groupBy("block")
     answers = dealt.applyInArrow(ask, lookup.ASK).groupBy("bucket").applyInArrow(answer, lookup.ANSWER)
     found = stored(dealt.cogroup(answers.groupBy("block")).applyInArrow(find, FOUND), "lines")
     likely = found.where("line_key is not null")
     distinct = likely.groupBy("line_key").agg(F.min(F.struct("id", "line_no")).alias("place"),
-                                              F.min("line").alias("line"))
-    near = near_copies(distinct.select("line_key", "place.*", "line"))
+                                              F.min("line").alias("line"), F.max("parts").alias("parts"))
+    near = near_copies(distinct.select("line_key", "place.*", "line", "parts"))
     drop = found.where("keys is not null").select("block", "keys", F.lit(None).cast("long").alias("line_key")).union(
         likely.join(near, "line_key", "left_semi").select("block", F.lit(None).cast("binary"), "line_key"))
 
