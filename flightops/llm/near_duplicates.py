@@ -116,8 +116,14 @@ def _pairs(found: list[np.ndarray]) -> pa.Table:
 
 
 def _to_earliest(bucket: pa.Table) -> pa.Table:
-    """Each member of a band bucket with the bucket's earliest member."""
-    return _pairs([np.stack([np.full(len(ids) - 1, ids[0]), ids[1:]], 1) for ids, _ in _members(bucket)])
+    """Each member with the earliest one that shares a band with it.
+
+    One link for each member is enough here: what it leaves in different
+    components is compared in full afterwards.
+    """
+    pairs = _pairs([np.stack([np.full(len(ids) - 1, ids[0]), ids[1:]], 1) for ids, _ in _members(bucket)])
+    first = np.unique(np.asarray(pairs["b"]), return_index=True)[1]
+    return pairs.take(first)
 
 
 def _across(bucket: pa.Table) -> pa.Table:
