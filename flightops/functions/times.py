@@ -87,3 +87,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 def utc_midnight(day: Column) -> Column:
     """The instant 00:00 UTC of a date."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400)
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightops.functions import times
-from flightops.operators.joins import small_side
 
 
 def normalize_registry(registry: DataFrame, types: DataFrame) -> DataFrame:
@@ -14,12 +13,11 @@ def normalize_registry(registry: DataFrame, types: DataFrame) -> DataFrame:
 
     `'100AB  '` becomes `N100AB`; the model code is trimmed (blank is null)
     and the seat count comes from the aircraft type whose trimmed code
-    matches.  The type table is a fixed-size dimension, so it is broadcast.
+    matches.
     """
     code = F.trim(F.col("MFR_MDL_CODE"))
-    seats = small_side(types.select(F.trim(F.col("CODE")).alias("__code"),
-                                    F.col("NO_SEATS").cast("int").alias("NO_SEATS"))
-                       .where(F.col("__code").isNotNull()))
+    seats = types.select(F.trim(F.col("CODE")).alias("__code"),
+                         F.col("NO_SEATS").cast("int").alias("NO_SEATS")).where(F.col("__code").isNotNull())
     reg = registry.select(
         F.upper(F.trim(F.concat(F.lit("N"), F.col("N_NUMBER")))).alias("TAIL_NUM"),
         "N_NUMBER",

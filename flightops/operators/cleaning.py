@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from flightops.functions import times
 from flightops.operators.airports import airport_timezones, us_airport_zones
-from flightops.operators.joins import small_side
 from flightops.schemas import CAUSE_COLUMNS
 from flightops.sources.tables import FILE_ORDER
 
@@ -55,7 +54,7 @@ def normalize_tail(col: Column) -> Column:
 
 
 def _us_codes(lookup: DataFrame) -> DataFrame:
-    return small_side(us_airport_zones(lookup))
+    return us_airport_zones(lookup)
 
 
 def domestic_flights(records: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -249,7 +248,7 @@ def cleaning_funnel(records: DataFrame, lookup: DataFrame) -> DataFrame:
     the deduplication and overlap counts from the shared tail window.
     """
     zones = airport_timezones(lookup)
-    us = small_side(zones.where("is_us").select("Code", "tz"))
+    us = zones.where("is_us").select("Code", "tz")
     o = us.select(F.col("Code").alias("ORIGIN_AIRPORT_ID"), F.lit(True).alias("__o_us"))
     d = us.select(F.col("Code").alias("DEST_AIRPORT_ID"), F.lit(True).alias("__d_us"))
     flagged = (records.join(o, "ORIGIN_AIRPORT_ID", "left").join(d, "DEST_AIRPORT_ID", "left")
@@ -300,12 +299,11 @@ def busiest_airports(clean: DataFrame, top: int = 10) -> DataFrame:
             .select("side", F.col("rank").cast("int"), "airport_id", "legs"))
 
 
-def approx_distinct_counts(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(clean: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ distinct counts of tails, airports and carrier flights.
 
-    `rsd` is the target relative standard deviation of each sketch; 0.01
-    keeps the error near 1% (inside 2% with margin) while the sketch stays
-    small enough to merge cheaply across tasks.
+    `rsd` is the target relative standard deviation of each sketch; 0.005
+    keeps the error well inside 2%.
     """
     pair = F.when(F.col("OP_UNIQUE_CARRIER").isNotNull() & F.col("MKT_CARRIER_FL_NUM").isNotNull(),
                   F.struct("OP_UNIQUE_CARRIER", "MKT_CARRIER_FL_NUM"))

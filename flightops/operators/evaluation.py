@@ -77,10 +77,10 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     per = scored.groupBy("y_proba").agg(F.count_if(F.col("y_true") == 1).alias("pos"),
                                         F.count_if(F.col("y_true") != 1).alias("neg"))
     run = running_totals(per, [F.col("y_proba").asc()], {"neg_upto": F.col("neg")})
-    terms = run.select((F.col("pos") * ((F.col("neg_upto") - F.col("neg")) + F.col("neg") * 0.5)).alias("w"),
+    terms = run.select((F.col("pos").cast("double") * ((F.col("neg_upto") - F.col("neg")) + F.col("neg") * 0.5)).alias("w"),
                        "pos", "neg")
     agg = terms.agg(F.sum("w").alias("w"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
-    return agg.select(F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("w") / (F.col("p") * F.col("n")))
+    return agg.select(F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("w") / (F.col("p").cast("double") * F.col("n")))
                       .alias("roc_auc"))
 
 

@@ -43,13 +43,8 @@ def chain_window() -> Window:
     return Window.partitionBy("asset_id").orderBy(*chain_order())
 
 
-def replay_order() -> list[Column]:
-    """Sort keys of replay order: actual time, aircraft, then chain order."""
-    return [F.col("timestamp").asc_nulls_last(), F.col("asset_id").asc(), *chain_order()]
-
-
 def sequence_within_groups(df: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
-    """Global 1-based numbering ordered by (`group`, `order`).
+    """Global 1-based numbering ordered by (`group`, `order`); `group` is never null.
 
     A row number inside each group plus the running count of all earlier
     groups.  The per-group counts are one row per group and are summed with
@@ -60,8 +55,7 @@ def sequence_within_groups(df: DataFrame, group: str, order: list[Column], name:
     counts = numbered.groupBy(group).agg(F.count(F.lit(1)).alias("__cnt"))
     offsets = running_totals(counts, [F.col(group).asc_nulls_first()], {"__upto": F.col("__cnt")})
     offsets = offsets.select(group, (F.col("__upto") - F.col("__cnt")).alias("__off"))
-    return (numbered.join(offsets, numbered[group].eqNullSafe(offsets[group]), "inner")
-            .drop(offsets[group])
+    return (numbered.join(offsets, group)
             .withColumn(name, F.col("__off") + F.col("__rn"))
             .drop("__rn", "__off"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flightops.functions.calendar import calendar_columns
 from flightops.functions.durations import seconds_to_hours
-from flightops.operators.joins import asof_join, small_side
+from flightops.operators.joins import asof_join
 from flightops.operators.propagation import event_location
 
 LABEL_TOLERANCE_SECONDS = 5 * 60
@@ -94,9 +94,8 @@ def training_set(telemetry: DataFrame, labels: DataFrame, assets: DataFrame,
     with_wx = asof_join(labelled, wx, left_time="timestamp", right_time="timestamp",
                         by=[("location", "__loc")], tolerance_seconds=WEATHER_TOLERANCE_SECONDS,
                         right_tie="__tie", right_cols=["weather_severity_index"], prefix="wx_")
-    util = small_side(assets.select(F.col("TAIL_NUM").alias("asset_id"), "total_flights",
-                                    "total_flight_time", "avg_flights_per_day", "avg_hours_per_day",
-                                    "NO_SEATS"))
+    util = assets.select(F.col("TAIL_NUM").alias("asset_id"), "total_flights",
+                         "total_flight_time", "avg_flights_per_day", "avg_hours_per_day", "NO_SEATS")
     out = with_wx.join(util, "asset_id", "left")
     return out.select(
         "event_id", "asset_id", "event_type", "carrier", "location", "timestamp", *CAUSE_FLAGS,

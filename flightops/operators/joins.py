@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and a skew-tolerant as-of join.
+"""A skew-tolerant as-of join.
 
 Spark has no as-of join in its DataFrame API.  `asof_join` composes one from
 a union of both sides and two window scans.  Rows are partitioned by the
@@ -13,22 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-# Dimension tables up to this many rows are broadcast; larger ones are joined
-# with a shuffle.  The check is a real row count, not an estimate.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint `df` for broadcast when it has at most `limit` rows.
-
-    Used only for dimension-sized inputs (airports, aircraft types, model
-    vocabularies).  Beyond the limit the plain DataFrame is returned and
-    Spark plans a shuffle join, with AQE free to re-plan at run time.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
 
 def asof_join(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,
               by: list[tuple[str, str]], tolerance_seconds: int, right_tie: str,

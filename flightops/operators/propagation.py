@@ -212,7 +212,7 @@ def airport_ripple_summary(predictions: DataFrame, telemetry: DataFrame) -> Data
 
 def daily_ripple_summary(predictions: DataFrame) -> DataFrame:
     """Ripple totals per UTC day of the trigger."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("trigger_timestamp")) / 86400).cast("int"))
+    day = times.utc_date(F.col("trigger_timestamp"))
     agg = predictions.groupBy(day.alias("day")).agg(*_ripple_aggs())
     return agg.select("day", "triggers", "cascades", "total_trigger_delay", "total_downstream_delay",
                       _amplification().alias("amplification"))
@@ -239,7 +239,10 @@ def propagation_horizon_sweep(telemetry: DataFrame, horizons: list[int] = SWEEP_
         "horizon_hours", lateness_minutes().alias("trigger_delay"),
         F.aggregate(hits, F.lit(0.0), lambda a, h: a + h["d"]).alias("total_delay"),
         F.size(hits).alias("num_impacted"))
-    agg = per.groupBy("horizon_hours").agg(*_ripple_aggs())
+    found = per.groupBy("horizon_hours").agg(*_ripple_aggs())
+    listed = telemetry.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(int(h)) for h in horizons])).alias("horizon_hours"))
+    agg = listed.join(found, "horizon_hours", "left").na.fill(0)
     return agg.select(F.col("horizon_hours").cast("int"), "triggers", "cascades",
                       "total_downstream_delay", _amplification().alias("amplification"))
 
@@ -251,7 +254,7 @@ def weather_trigger_impact(predictions: DataFrame, events: DataFrame, weather: D
     """
     ev = events.select(F.col("event_id").alias("trigger_event_num"), event_location().alias("location"),
                        F.col("flight_date"))
-    wx = weather.select(F.col("location"), F.to_date(F.col("timestamp")).alias("flight_date"),
+    wx = weather.select(F.col("location"), times.utc_date(F.col("timestamp")).alias("flight_date"),
                         F.col("weather_severity_index").alias("severity"))
     joined = predictions.join(ev, "trigger_event_num", "left").join(wx, ["location", "flight_date"], "left")
     agg = joined.groupBy("severity").agg(
@@ -287,3 +290,32 @@ def route_ripple_summary(predictions: DataFrame, events: DataFrame) -> DataFrame
     return agg.select("origin", "destination", "triggers", "cascades", "total_trigger_delay",
                       "total_downstream_delay", _amplification().alias("amplification"),
                       (F.col("cascades") / F.col("triggers")).alias("cascade_rate"))
+
+
+def aircraft_type_ripple_summary(predictions: DataFrame, events: DataFrame, assets: DataFrame) -> DataFrame:
+    """Ripple totals per model code and seat count of the trigger's aircraft (nulls form rows of their own)."""
+    ev = events.select(F.col("event_id").alias("trigger_event_num"), F.col("asset_id").alias("TAIL_NUM"))
+    kinds = assets.select("TAIL_NUM", "MFR_MDL_CODE", "NO_SEATS")
+    joined = predictions.join(ev, "trigger_event_num").join(kinds, "TAIL_NUM")
+    agg = joined.groupBy("MFR_MDL_CODE", "NO_SEATS").agg(*_ripple_aggs())
+    return agg.select("MFR_MDL_CODE", "NO_SEATS", "triggers", "cascades", "total_trigger_delay",
+                      "total_downstream_delay", _amplification().alias("amplification"),
+                      (F.col("cascades") / F.col("triggers")).alias("cascade_rate"))
+
+
+def hourly_trigger_profile(predictions: DataFrame, events: DataFrame, zones: DataFrame) -> DataFrame:
+    """Triggers and their cascade share per hour that the airport's clock shows at the scheduled time.
+
+    `zones` gives each airport's time zone (Code, tz).  Always 24 rows; the
+    session's own time zone plays no part.
+    """
+    ev = events.select(F.col("event_id").alias("trigger_event_num"), "scheduled_time",
+                       event_location().alias("Code"))
+    local = F.unix_seconds(F.from_utc_timestamp("scheduled_time", F.col("tz")))
+    hours = predictions.join(ev, "trigger_event_num").join(zones.select("Code", "tz"), "Code").select(
+        F.floor(F.pmod(local, F.lit(86400)) / 3600).cast("int").alias("local_hour"), "num_impacted")
+    found = hours.groupBy("local_hour").agg(F.count("*").alias("triggers"),
+                                            F.count_if(F.col("num_impacted") >= 1).alias("cascades"))
+    listed = predictions.sparkSession.range(24).select(F.col("id").cast("int").alias("local_hour"))
+    return listed.join(found, "local_hour", "left").na.fill(0).withColumn(
+        "cascade_rate", F.when(F.col("triggers") > 0, F.col("cascades") / F.col("triggers")))

@@ -136,7 +136,7 @@ def weather_summary(weather: DataFrame) -> DataFrame:
     percentile keeps one counter per distinct severity (at most eleven).
     """
     sev = F.col("weather_severity_index")
-    day = F.to_date(F.col("timestamp"))
+    day = times.utc_date(F.col("timestamp"))
     return weather.agg(
         F.count(F.lit(1)).alias("rows"),
         F.min(day).alias("first_date"),

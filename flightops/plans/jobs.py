@@ -108,11 +108,12 @@ def build_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return Stages.from_folder(spark, folder).weather
+    return Stages(load_tables(spark, folder, needed=weather.REQUIRED_WEATHER_COLUMNS)).weather
 
 
 def raw_airport_day_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return weather.raw_airport_day_weather(load_tables(spark, folder).flight_records)
+    return weather.raw_airport_day_weather(
+        load_tables(spark, folder, needed=weather.REQUIRED_WEATHER_COLUMNS).flight_records)
 
 
 def delay_cause_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,3 +399,14 @@ def stream_airport_day_weather(spark: SparkSession, folder: str) -> DataFrame:
         _run(streams.start_airport_weather(spark, f"{folder.rstrip('/')}/flight_records.parquet",
                                            f"{base}/sink", f"{base}/progress"))
     return streams.read_keyed_sink(spark, f"{base}/sink", weather.WEATHER_COLUMNS)
+
+
+def aircraft_type_ripple_summary(spark: SparkSession, folder: str) -> DataFrame:
+    s = Stages.from_folder(spark, folder)
+    return propagation.aircraft_type_ripple_summary(s.predictions, s.events, s.assets)
+
+
+def hourly_trigger_profile(spark: SparkSession, folder: str) -> DataFrame:
+    s = Stages.from_folder(spark, folder)
+    return propagation.hourly_trigger_profile(s.predictions, s.events,
+                                              airports.us_airport_zones(s.tables.airport_lookup))

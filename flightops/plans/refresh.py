@@ -85,7 +85,3 @@ def refresh_operational_tables(spark: SparkSession, raw_folder: str, out_folder:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
-
-
-def stage_path(out_folder: str, name: str) -> str:
-    return f"{out_folder.rstrip('/')}/{name}"

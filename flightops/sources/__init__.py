@@ -4,5 +4,5 @@ from flightops.sources.tables import (
     FILE_ORDER, FlightTables, load_tables, read_table,
 )
 from flightops.sources.sinks import (
-    list_from_text, list_to_text, map_to_text, read_written, write_table,
+    list_from_text, list_to_text, write_table,
 )

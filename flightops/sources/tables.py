@@ -105,13 +105,24 @@ class FlightTables:
     aircraft_types: DataFrame
 
 
-def load_tables(spark: SparkSession, folder: str, suffix: str = ".parquet") -> FlightTables:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path`, in any store that Spark reads, is a folder."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(location) and store.getFileStatus(location).isDirectory()
+
+
+def load_tables(spark: SparkSession, folder: str, suffix: str = ".parquet",
+                needed: tuple[str, ...] | list[str] = ()) -> FlightTables:
     """Load the five inputs from `folder/<name><suffix>`.
 
     Flight records carry their file-order columns; the small tables do not.
+    `needed` names further columns that the flight records must have.
     """
     def one(name: str, with_order: bool = False) -> DataFrame:
         schema, required = schemas.TABLE_SCHEMAS[name]
+        if name == "flight_records":
+            required = [*required, *(c for c in needed if c not in required)]
         return read_table(spark, f"{folder.rstrip('/')}/{name}{suffix}", schema,
                           required, with_order=with_order)
 

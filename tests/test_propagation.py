@@ -125,3 +125,33 @@ def test_route_summary_totals_match_network(spark):
     events = tel.select("event_id", "origin", "destination")
     routes = propagation.route_ripple_summary(preds, events).collect()
     assert len(routes) == 1 and routes[0]["triggers"] == 5 and routes[0]["amplification"] == 1.0
+
+
+def test_sweep_lists_every_horizon_without_triggers(spark):
+    log = telemetry(spark, [("e1", "N1", "DEPARTURE", "2024-01-01 10:00", "2024-01-01 10:00", 1)])
+    rows = propagation.propagation_horizon_sweep(log).collect()
+    assert {r["horizon_hours"]: r["triggers"] for r in rows} == {2: 0, 8: 0, 24: 0, 48: 0}
+
+
+def test_hourly_profile_uses_the_airports_clock(spark):
+    predictions = spark.createDataFrame([("e1", 2), ("e2", 0)], "trigger_event_num string, num_impacted int")
+    events = spark.sql("""
+        SELECT * FROM VALUES ('e1', timestamp_seconds(1719801000), 'DEPARTURE', 1L, 2L),
+                             ('e2', timestamp_seconds(1719801000), 'ARRIVAL', 1L, 2L)
+        AS t(event_id, scheduled_time, event_type, origin, destination)""")
+    zones = spark.createDataFrame([(1, "America/New_York"), (2, "America/Los_Angeles")], "Code long, tz string")
+    rows = {r["local_hour"]: r for r in propagation.hourly_trigger_profile(predictions, events, zones).collect()}
+    assert len(rows) == 24 and sum(r["triggers"] for r in rows.values()) == 2
+    assert rows[22]["cascade_rate"] == 1.0 and rows[19]["cascade_rate"] == 0.0 and rows[0]["cascade_rate"] is None
+
+
+def test_aircraft_type_summary_keeps_unknown_types(spark):
+    predictions = spark.createDataFrame([("e1", 2, 30.0, 60.0), ("e2", 0, 20.0, 0.0)],
+                                        "trigger_event_num string, num_impacted int, trigger_delay double,"
+                                        " total_delay double")
+    events = spark.createDataFrame([("e1", "N1"), ("e2", "N2")], "event_id string, asset_id string")
+    assets = spark.createDataFrame([("N1", "M1", 100), ("N2", None, None)],
+                                   "TAIL_NUM string, MFR_MDL_CODE string, NO_SEATS int")
+    rows = {r["MFR_MDL_CODE"]: r for r in propagation.aircraft_type_ripple_summary(
+        predictions, events, assets).collect()}
+    assert rows["M1"]["amplification"] == 2.0 and rows[None]["triggers"] == 1

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from flightops.operators import cleaning, propagation, state, weather
 from flightops.plans import jobs
 from flightops.plans.stages import Stages
+from flightops.session import scratch_path
 from flightops.sources.tables import load_tables
 
 
@@ -39,3 +40,13 @@ def test_ingest_stream_equals_converted_rows(spark, tiny):
         .select(*cleaning.CLEAN_COLUMNS)
     assert _same(streamed, batch)
     assert streamed.where(F.col("TAIL_NUM") != F.upper(F.trim("TAIL_NUM"))).count() == 0
+
+
+def test_weather_stream_reads_a_folder_of_part_files_by_uri(spark, tiny):
+    folder = scratch_path(spark, "parts")
+    spark.read.parquet(f"{tiny}/flight_records.parquet").repartition(3).write.parquet(
+        f"{folder}/flight_records.parquet")
+    uri = folder if folder.startswith("file:") else f"file://{folder}"
+    streamed = jobs.stream_airport_day_weather(spark, uri)
+    batch = weather.raw_airport_day_weather(load_tables(spark, tiny).flight_records)
+    assert streamed.count() > 0 and _same(streamed, batch.select(*streamed.columns))

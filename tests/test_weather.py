@@ -1,6 +1,10 @@
 import datetime as dt
 
+import pytest
+
 from flightops.operators import weather
+from flightops.plans import jobs
+from flightops.session import scratch_path
 
 
 def _flights(spark, delays, codes=None):
@@ -35,3 +39,23 @@ def test_summary_quartiles(spark):
     r = weather.weather_summary(df).first()
     assert r["severity_p25"] == 0.75 and r["severity_p50"] == 1.5 and r["severity_p75"] == 4.0
     assert r["rows"] == 4 and r["airports"] == 4
+
+
+def test_weather_jobs_need_the_weather_delay_column(spark, tiny):
+    folder = scratch_path(spark, "no-weather")
+    for name in ("flight_records", "airport_lookup", "airport_mapping", "aircraft_registry", "aircraft_types"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").drop("WEATHER_DELAY").write.parquet(f"{folder}/{name}.parquet")
+    for job in (jobs.build_weather, jobs.raw_airport_day_weather):
+        with pytest.raises(ValueError, match="WEATHER_DELAY"):
+            job(spark, folder)
+
+
+def test_summary_dates_do_not_follow_the_session_zone(spark):
+    table = spark.sql("SELECT timestamp_seconds(1704067200) AS timestamp, 1L AS location,"
+                      " 3 AS weather_severity_index")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert weather.weather_summary(table).first()["first_date"] == dt.date(2024, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
