@@ -65,6 +65,11 @@ def padded_id(prefix: str, n: Column) -> Column:
     return F.format_string(prefix + "%08d", n)
 
 
+def leg_number(event_id: Column) -> Column:
+    """Number of the leg that `build_events` made an event from."""
+    return F.floor((F.substring(event_id, 5, 20).cast("long") + 1) / 2)
+
+
 def build_events(registered: DataFrame) -> DataFrame:
     """Two events per registered leg, numbered in (tail, departure) order.
 

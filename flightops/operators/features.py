@@ -85,23 +85,24 @@ def training_set(telemetry: DataFrame, labels: DataFrame, assets: DataFrame,
         by=[("carrier", "trigger_carrier"), ("flight_number", "trigger_flight_number")],
         tolerance_seconds=LABEL_TOLERANCE_SECONDS, right_tie="trigger_event_num",
         right_cols=["trigger_event_num", "is_cascade"], prefix="label_")
-    labelled = (labelled.where(F.col("label_trigger_event_num").isNotNull()
-                               & F.col("label_is_cascade").isNotNull())
-                .withColumn("location", event_location()))
+    labelled = labelled.where(F.col("label_trigger_event_num").isNotNull() & F.col("label_is_cascade").isNotNull())
+    return describe_events(labelled, assets, weather).withColumn(
+        "is_cascade", F.col("label_is_cascade").cast("int")).select(*TRAINING_COLUMNS)
+
+
+def describe_events(events: DataFrame, assets: DataFrame, weather: DataFrame) -> DataFrame:
+    """Events with their location, aircraft utilization and airport-day severity (0 when unknown)."""
     wx = weather.where(F.col("data_source").isNotNull()).select(
         F.col("location").alias("__loc"), "timestamp", "weather_severity_index",
         F.unix_seconds(F.col("timestamp")).alias("__tie"))
-    with_wx = asof_join(labelled, wx, left_time="timestamp", right_time="timestamp",
-                        by=[("location", "__loc")], tolerance_seconds=WEATHER_TOLERANCE_SECONDS,
-                        right_tie="__tie", right_cols=["weather_severity_index"], prefix="wx_")
+    with_wx = asof_join(events.withColumn("location", event_location()), wx, left_time="timestamp",
+                        right_time="timestamp", by=[("location", "__loc")],
+                        tolerance_seconds=WEATHER_TOLERANCE_SECONDS, right_tie="__tie",
+                        right_cols=["weather_severity_index"], prefix="wx_")
     util = assets.select(F.col("TAIL_NUM").alias("asset_id"), "total_flights",
                          "total_flight_time", "avg_flights_per_day", "avg_hours_per_day", "NO_SEATS")
-    out = with_wx.join(util, "asset_id", "left")
-    return out.select(
-        "event_id", "asset_id", "event_type", "carrier", "location", "timestamp", *CAUSE_FLAGS,
-        "total_flights", "total_flight_time", "avg_flights_per_day", "avg_hours_per_day", "NO_SEATS",
-        F.coalesce(F.col("wx_weather_severity_index"), F.lit(0)).cast("int").alias("weather_severity_index"),
-        F.col("label_is_cascade").cast("int").alias("is_cascade"))
+    severity = F.coalesce(F.col("wx_weather_severity_index"), F.lit(0)).cast("int")
+    return with_wx.join(util, "asset_id", "left").withColumn("weather_severity_index", severity)
 
 
 def calendar_features(telemetry: DataFrame) -> DataFrame:

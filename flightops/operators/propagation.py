@@ -22,9 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightops.functions import times
-from flightops.operators.events import (
-    ARRIVAL, DEPARTURE, busy_seconds, chain_window,
-)
+from flightops.operators.events import DEPARTURE, busy_seconds, chain_window, leg_number
 
 DEFAULT_THRESHOLD_MINUTES = 20
 DEFAULT_HORIZON_HOURS = 48
@@ -80,15 +78,29 @@ def with_successors(telemetry: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH,
     return staged.withColumn("successors", F.collect_list("__me").over(frame)).drop("__me")
 
 
+def in_replay_order(successors: Column, horizon_end: Column) -> Column:
+    """Successors inside the horizon by actual time, then chain index."""
+    return F.array_sort(F.filter(successors, lambda x: x["t"] <= horizon_end))
+
+
 def fold_impacts(successors: Column, start_available: Column, horizon_end: Column) -> Column:
     """Replay successors inside the horizon; returns array<(id, delay minutes)>."""
-    kept = F.filter(successors, lambda x: x["t"] <= horizon_end)
-    ordered = F.array_sort(kept)  # struct order: actual seconds, then chain index
+    return replay(in_replay_order(successors, horizon_end), start_available)
+
+
+def replay(ordered: Column, start_available: Column, on_time: Column | None = None) -> Column:
+    """Delayed departures of a sequence of events, as array<(id, delay minutes)>.
+
+    The event with the chain index `on_time` starts as scheduled, whenever the
+    aircraft is available.
+    """
     init = F.struct(start_available.alias("avail"),
                     F.array().cast("array<struct<id:string,d:double>>").alias("hits"))
 
     def step(acc, x):
         start = F.coalesce(F.greatest(x["s"], acc["avail"]), acc["avail"])
+        if on_time is not None:
+            start = F.when(x["i"] == on_time, F.coalesce(x["s"], start)).otherwise(start)
         delay = start - x["s"]
         hit = F.struct(x["id"].alias("id"), (delay / F.lit(60.0)).alias("d"))
         hits = F.when(x["dep"] & F.coalesce(delay > 0, F.lit(False)),
@@ -98,6 +110,10 @@ def fold_impacts(successors: Column, start_available: Column, horizon_end: Colum
     return F.aggregate(ordered, init, step, lambda acc: acc["hits"])
 
 
+def total_minutes(hits: Column) -> Column:
+    return F.aggregate(hits, F.lit(0.0), lambda total, hit: total + hit["d"])
+
+
 def predictions_from(staged: DataFrame, threshold_minutes: float, horizon_hours: float) -> DataFrame:
     trig = staged.where(is_trigger(threshold_minutes) & (F.size("successors") > 0))
     ts = F.unix_seconds(F.col("timestamp"))
@@ -109,7 +125,7 @@ def predictions_from(staged: DataFrame, threshold_minutes: float, horizon_hours:
         F.col("flight_number").alias("trigger_flight_number"),
         lateness_minutes().alias("trigger_delay"),
         F.col("timestamp").alias("trigger_timestamp"),
-        F.aggregate(F.col("__hits"), F.lit(0.0), lambda a, h: a + h["d"]).alias("total_delay"),
+        total_minutes(F.col("__hits")).alias("total_delay"),
         F.transform(F.col("__hits"), lambda h: h["id"]).alias("impacted_events"),
         F.map_from_entries(F.col("__hits")).alias("event_delays"),
         F.size("__hits").cast("int").alias("num_impacted"),
@@ -237,7 +253,7 @@ def propagation_horizon_sweep(telemetry: DataFrame, horizons: list[int] = SWEEP_
     hits = fold_impacts(F.col("successors"), ts + F.col("busy"), ts + F.col("horizon_hours") * 3600)
     per = fanned.select(
         "horizon_hours", lateness_minutes().alias("trigger_delay"),
-        F.aggregate(hits, F.lit(0.0), lambda a, h: a + h["d"]).alias("total_delay"),
+        total_minutes(hits).alias("total_delay"),
         F.size(hits).alias("num_impacted"))
     found = per.groupBy("horizon_hours").agg(*_ripple_aggs())
     listed = telemetry.sparkSession.range(1).select(
@@ -319,3 +335,86 @@ def hourly_trigger_profile(predictions: DataFrame, events: DataFrame, zones: Dat
     listed = predictions.sparkSession.range(24).select(F.col("id").cast("int").alias("local_hour"))
     return listed.join(found, "local_hour", "left").na.fill(0).withColumn(
         "cascade_rate", F.when(F.col("triggers") > 0, F.col("cascades") / F.col("triggers")))
+
+
+def _late_with_queue(telemetry: DataFrame, threshold_minutes: float, horizon_hours: float, max_depth: int,
+                     turnaround_minutes: int) -> DataFrame:
+    """Triggers with their successors, the end of the horizon and when the aircraft is free again."""
+    time = F.unix_seconds("timestamp")
+    return with_successors(telemetry, max_depth, turnaround_minutes).where(is_trigger(threshold_minutes)).select(
+        F.col("event_id").alias("trigger_event_num"), "successors", (time + F.col("busy")).alias("free"),
+        (time + F.lit(int(round(horizon_hours * 3600)))).alias("end"))
+
+
+def backtest_delay_predictions(telemetry: DataFrame, threshold_minutes: float = DEFAULT_THRESHOLD_MINUTES,
+                               horizon_hours: float = DEFAULT_HORIZON_HOURS,
+                               max_depth: int = DEFAULT_MAX_DEPTH,
+                               turnaround_minutes: int = DEFAULT_TURNAROUND_MINUTES) -> DataFrame:
+    """Predicted against real delays of the departures after each trigger, by flights ahead.
+
+    A departure counts once for each trigger before it.  One without a
+    scheduled time has no real delay and is left out of the means that need it.
+    """
+    late = _late_with_queue(telemetry, threshold_minutes, horizon_hours, max_depth, turnaround_minutes)
+    delays = F.map_from_entries(fold_impacts(F.col("successors"), F.col("free"), F.col("end")))
+    ahead = late.withColumn("delays", delays).select(
+        "end", "delays", F.posexplode(F.filter("successors", lambda x: x["dep"])).alias("position", "next"))
+    pairs = ahead.where(F.col("next.t") <= F.col("end")).select(
+        (F.col("position") + 1).cast("int").alias("flights_ahead"),
+        F.coalesce(F.element_at("delays", F.col("next.id")), F.lit(0.0)).alias("predicted"),
+        F.when(F.col("next.s").isNotNull(), F.greatest(F.col("next.t") - F.col("next.s"), F.lit(0)) / 60)
+        .alias("actual"))
+    expected = F.col("predicted") >= threshold_minutes
+    happened = F.coalesce(F.col("actual") >= threshold_minutes, F.lit(False))
+    return pairs.groupBy("flights_ahead").agg(
+        F.count("*").alias("departures"), F.avg("predicted").alias("mean_predicted_delay"),
+        F.avg("actual").alias("mean_actual_delay"),
+        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mean_abs_error"),
+        F.count_if(expected & happened).alias("hits"), F.count_if(expected & ~happened).alias("false_alarms"),
+        F.count_if(~expected & happened).alias("misses"))
+
+
+def rank_interventions(telemetry: DataFrame, threshold_minutes: float = DEFAULT_THRESHOLD_MINUTES,
+                       horizon_hours: float = DEFAULT_HORIZON_HOURS, max_depth: int = DEFAULT_MAX_DEPTH,
+                       turnaround_minutes: int = DEFAULT_TURNAROUND_MINUTES) -> DataFrame:
+    """Downstream delay that each possible action after a trigger would prevent.
+
+    SWAP_ASSET lets a spare aircraft fly the next departure on time, SKIP_TASK
+    leaves its leg out, and REORDER_TASKS flies the leg after it first.  Each
+    replays the trigger's few successors anew, so all actions share one shuffle.
+    """
+    late = _late_with_queue(telemetry, threshold_minutes, horizon_hours, max_depth, turnaround_minutes)
+    queued = late.select("trigger_event_num", "free",
+                         in_replay_order(F.col("successors"), F.col("end")).alias("queue"))
+    departures = F.filter("queue", lambda x: x["dep"])
+    legs = queued.withColumns({"first": F.get(departures, 0), "second": F.get(departures, 1)}).where(
+        "first is not null")
+    queue, first, second = F.col("queue"), F.col("first"), F.col("second")
+
+    def of(leg: Column, x: Column) -> Column:
+        return leg_number(x["id"]) == leg_number(leg["id"])
+
+    def before_first(x: Column) -> Column:
+        return F.struct(x["t"], x["i"]) < F.struct(first["t"], first["i"])
+
+    reordered = F.concat(F.filter(queue, lambda x: before_first(x) & ~of(second, x)),
+                         F.filter(queue, lambda x: of(second, x)),
+                         F.filter(queue, lambda x: ~before_first(x) & ~of(second, x)))
+
+    def action(name: str, hits: Column, loss: Column) -> Column:
+        return F.struct(total_minutes(hits).alias("delay"), loss.alias("loss"), F.lit(name).alias("name"))
+
+    free, none = F.col("free"), F.lit(0.0)
+    actions = F.array(
+        action("SWAP_ASSET", replay(queue, free, first["i"]), none),
+        action("SKIP_TASK", replay(F.filter(queue, lambda x: ~of(first, x)), free), first["b"] / 60),
+        F.when(second.isNotNull(), action("REORDER_TASKS", replay(reordered, free), none)))
+    # The least remaining delay is the greatest leverage, so sorting the structs ranks them.
+    ranked = legs.select("trigger_event_num", total_minutes(replay(queue, free)).alias("baseline_delay"),
+                         F.array_sort(F.array_compact(actions)).alias("actions")).select(
+        "trigger_event_num", "baseline_delay", F.posexplode("actions").alias("position", "action"))
+    return ranked.select(
+        "trigger_event_num", F.col("action.name").alias("intervention"), "baseline_delay",
+        F.col("action.delay").alias("intervention_delay"),
+        (F.col("baseline_delay") - F.col("action.delay")).alias("leverage"),
+        F.col("action.loss").alias("utilization_loss"), (F.col("position") + 1).cast("int").alias("rank"))

@@ -128,9 +128,25 @@ class CascadeModel:
     def save(self, path: str) -> str:
         """Save model artifacts, the scored test rows and the metrics record."""
         meta = {"model_type": "logistic_regression", "C": self.c, "seed": self.seed,
-                "top_locations": self.top_locations}
+                "top_locations": self.top_locations, "levels": self.vocabulary.levels,
+                "airports": sorted(self.vocabulary.buckets)}
         mdl.save_artifacts(path, self.model, self.scaler, self.caps, meta)
         self.test_scores.select("event_id", "y_true", "y_pred", "y_proba") \
             .write.mode("overwrite").parquet(f"{path}/test_results")
         self.metrics_record().coalesce(1).write.mode("overwrite").json(f"{path}/metrics")
         return path
+
+
+def score_telemetry(stages: Stages, path: str) -> DataFrame:
+    """Score every telemetry event with the model that `CascadeModel.save` stored under `path`.
+
+    Levels, airports, caps, scaling and coefficients are the stored ones, so an
+    event's score depends on nothing but its own features.
+    """
+    model, scaler, caps, meta = mdl.load_artifacts(stages.spark, path)
+    vocabulary = feat.Vocabulary(meta["levels"], {code: str(code) for code in meta["airports"]})
+    events = feat.describe_events(stages.telemetry, stages.assets, stages.weather).withColumns(
+        {"split": F.lit(None).cast("string"), "is_cascade": F.lit(None).cast("int")})
+    features = feat.apply_caps(feat.uncapped_features(events, vocabulary), caps)
+    scaled = features.withColumn("features", scaler.apply(F.col("features")))
+    return mdl.score(model, scaled).select("event_id", "y_proba", "y_pred")

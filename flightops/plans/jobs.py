@@ -13,6 +13,7 @@ from flightops.operators import airports, assets as assets_ops, cleaning
 from flightops.operators import events as event_ops, propagation, state, weather
 from flightops.operators import evaluation, features as feat
 from flightops.plans import refresh, report
+from flightops.plans import classifier
 from flightops.plans.classifier import CascadeModel
 from flightops.plans.stages import Stages
 from flightops.session import scratch_path
@@ -345,6 +346,15 @@ def train_cascade_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return report.train_and_save(_model(spark, folder), scratch_path(spark, "model"))
 
 
+def score_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save a model, load it again, and store its score of every event."""
+    path = scratch_path(spark, "scoring")
+    m = _model(spark, folder)
+    m.save(f"{path}/model")
+    classifier.score_telemetry(m.stages, f"{path}/model").write.parquet(f"{path}/scores")
+    return spark.read.parquet(f"{path}/scores")
+
+
 def cascade_model_report(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     report.write_report(m, scratch_path(spark, "report"))
@@ -410,3 +420,11 @@ def hourly_trigger_profile(spark: SparkSession, folder: str) -> DataFrame:
     s = Stages.from_folder(spark, folder)
     return propagation.hourly_trigger_profile(s.predictions, s.events,
                                               airports.us_airport_zones(s.tables.airport_lookup))
+
+
+def backtest_delay_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return propagation.backtest_delay_predictions(Stages.from_folder(spark, folder).telemetry)
+
+
+def rank_interventions(spark: SparkSession, folder: str) -> DataFrame:
+    return propagation.rank_interventions(Stages.from_folder(spark, folder).telemetry)

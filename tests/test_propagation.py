@@ -155,3 +155,36 @@ def test_aircraft_type_summary_keeps_unknown_types(spark):
     rows = {r["MFR_MDL_CODE"]: r for r in propagation.aircraft_type_ripple_summary(
         predictions, events, assets).collect()}
     assert rows["M1"]["amplification"] == 2.0 and rows[None]["triggers"] == 1
+
+
+CHAIN = [
+    ("EVT_00000001", "N1", "DEPARTURE", "2024-01-05 08:00", "2024-01-05 08:00", 11),
+    ("EVT_00000002", "N1", "ARRIVAL", "2024-01-05 09:00", "2024-01-05 09:45", 11),
+    ("EVT_00000003", "N1", "DEPARTURE", "2024-01-05 10:00", "2024-01-05 10:10", 12),
+    ("EVT_00000004", "N1", "ARRIVAL", "2024-01-05 11:00", "2024-01-05 11:00", 12),
+    ("EVT_00000005", "N1", "DEPARTURE", "2024-01-05 12:00", "2024-01-05 11:55", 13),
+    ("EVT_00000006", "N1", "ARRIVAL", "2024-01-05 13:00", "2024-01-05 13:00", 13),
+]
+
+
+def test_interventions_are_ranked_by_prevented_delay(spark):
+    rows = propagation.rank_interventions(telemetry(spark, CHAIN)).orderBy("rank").collect()
+    assert [tuple(r)[1:] for r in rows] == [
+        ("SWAP_ASSET", 45.0, 0.0, 45.0, 0.0, 1), ("SKIP_TASK", 45.0, 0.0, 45.0, 60.0, 2),
+        ("REORDER_TASKS", 45.0, 225.0, -180.0, 0.0, 3)]
+
+
+def test_last_departure_cannot_be_reordered(spark):
+    rows = propagation.rank_interventions(telemetry(spark, CHAIN[:4])).collect()
+    assert {r["intervention"] for r in rows} == {"SWAP_ASSET", "SKIP_TASK"}
+
+
+def test_backtest_compares_each_departure_ahead(spark):
+    log = telemetry(spark, CHAIN)
+    rows = propagation.backtest_delay_predictions(log).orderBy("flights_ahead").collect()
+    assert [tuple(r) for r in rows] == [(1, 1, 30.0, 10.0, 20.0, 0, 1, 0), (2, 1, 15.0, 0.0, 15.0, 0, 0, 0)]
+    worked = telemetry(spark, WORKED)
+    total = sum(r["departures"] * r["mean_predicted_delay"]
+                for r in propagation.backtest_delay_predictions(worked).collect())
+    assert total == propagation.ripple_summary(
+        propagation.predict_delay_impact(worked)).first()["total_downstream_delay"]
