@@ -10,6 +10,7 @@ they may be collected to the driver to build the column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,7 @@ from flightops.operators.propagation import event_location
 
 LABEL_TOLERANCE_SECONDS = 5 * 60
 WEATHER_TOLERANCE_SECONDS = 60 * 60
+DAY_SECONDS = 24 * 60 * 60
 SPLIT_SEED = 42
 TEST_SHARE = 0.15
 VALIDATION_SHARE = 0.176
@@ -61,14 +63,27 @@ def asof_weather(telemetry: DataFrame, weather: DataFrame,
                  tolerance_seconds: int = WEATHER_TOLERANCE_SECONDS) -> DataFrame:
     """Nearest airport-day weather row at the event's location within the tolerance."""
     left = telemetry.select("event_id", event_location().alias("location"), "timestamp")
-    right = weather.where(F.col("data_source").isNotNull()).select(
-        F.col("location").alias("__loc"), "timestamp", "weather_severity_index")
-    right = right.withColumn("__tie", F.unix_seconds(F.col("timestamp")))
-    joined = asof_join(left, right, left_time="timestamp", right_time="timestamp",
-                       by=[("location", "__loc")], tolerance_seconds=tolerance_seconds,
-                       right_tie="__tie", right_cols=["weather_severity_index"], prefix="weather_")
-    return joined.select("event_id", "location", "weather_timestamp",
-                         F.col("weather_weather_severity_index").alias("weather_severity_index"))
+    return with_weather(left, weather, tolerance_seconds).select(
+        "event_id", "location", "weather_timestamp", "weather_severity_index")
+
+
+def with_weather(events: DataFrame, weather: DataFrame,
+                 tolerance_seconds: int = WEATHER_TOLERANCE_SECONDS) -> DataFrame:
+    """Add weather_timestamp and weather_severity_index of the nearest midnight at `location`.
+
+    Weather has one row per airport and UTC midnight, so the nearest row is
+    found by equality; beyond the tolerance (at most 12 hours), both are null.
+    """
+    second = F.unix_micros(F.col("timestamp").cast("timestamp")) / 1e6
+    midnight = (F.floor(second / DAY_SECONDS + 0.5) * DAY_SECONDS).cast("long")
+    near = F.abs(second - F.col("__midnight")) <= tolerance_seconds
+    days = weather.where(F.col("data_source").isNotNull()).select(
+        "location", F.unix_seconds("timestamp").alias("__midnight"), F.col("timestamp").alias("__stamp"),
+        F.col("weather_severity_index").alias("__severity"))
+    joined = events.withColumn("__midnight", midnight).join(days, ["location", "__midnight"], "left")
+    return joined.select(*[F.col(c) for c in events.columns],
+                         F.when(near, F.col("__stamp")).alias("weather_timestamp"),
+                         F.when(near, F.col("__severity")).alias("weather_severity_index"))
 
 
 def training_set(telemetry: DataFrame, labels: DataFrame, assets: DataFrame,
@@ -92,17 +107,11 @@ def training_set(telemetry: DataFrame, labels: DataFrame, assets: DataFrame,
 
 def describe_events(events: DataFrame, assets: DataFrame, weather: DataFrame) -> DataFrame:
     """Events with their location, aircraft utilization and airport-day severity (0 when unknown)."""
-    wx = weather.where(F.col("data_source").isNotNull()).select(
-        F.col("location").alias("__loc"), "timestamp", "weather_severity_index",
-        F.unix_seconds(F.col("timestamp")).alias("__tie"))
-    with_wx = asof_join(events.withColumn("location", event_location()), wx, left_time="timestamp",
-                        right_time="timestamp", by=[("location", "__loc")],
-                        tolerance_seconds=WEATHER_TOLERANCE_SECONDS, right_tie="__tie",
-                        right_cols=["weather_severity_index"], prefix="wx_")
+    described = with_weather(events.withColumn("location", event_location()), weather)
     util = assets.select(F.col("TAIL_NUM").alias("asset_id"), "total_flights",
                          "total_flight_time", "avg_flights_per_day", "avg_hours_per_day", "NO_SEATS")
-    severity = F.coalesce(F.col("wx_weather_severity_index"), F.lit(0)).cast("int")
-    return with_wx.join(util, "asset_id", "left").withColumn("weather_severity_index", severity)
+    severity = F.coalesce(F.col("weather_severity_index"), F.lit(0)).cast("int")
+    return described.join(util, "asset_id", "left").withColumn("weather_severity_index", severity)
 
 
 def calendar_features(telemetry: DataFrame) -> DataFrame:
@@ -272,41 +281,39 @@ def sanitize(col: Column) -> Column:
     return F.when(bad, F.lit(0.0)).otherwise(col)
 
 
-def feature_quality(split_rows: DataFrame, vocab: Vocabulary | None = None) -> DataFrame:
+def feature_values(raw: DataFrame, vocab: Vocabulary, clean: Callable[[Column], Column]) -> Column:
+    """All features of a row of `raw_feature_columns`, base ones passed through `clean`."""
+    return F.concat(F.array(*[clean(raw[n]) for n in BASE_FEATURES]),
+                    _one_hot(F.col("carrier"), vocab.kept("carrier")),
+                    _one_hot(_bucket_column(vocab), vocab.kept("airport")),
+                    _one_hot(F.col("event_type"), vocab.kept("event_type")))
+
+
+def feature_quality(split_rows: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Infinite and missing counts per named feature, before sanitizing.
 
-    Base features are counted in one aggregation pass.  One-hot indicators
-    are built from lookups and are always 0 or 1, so with a vocabulary they
-    are listed with zero counts.
+    Every feature of every row is looked at; only the faulty values are
+    counted by position, so sound rows add nothing to the shuffle.
     """
     raw = raw_feature_columns(split_rows)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for n in BASE_FEATURES:
-        c = F.col(n)
-        aggs += [F.count_if(F.abs(c) == F.lit(float("inf"))).alias(f"{n}__inf"),
-                 F.count_if(c.isNull() | F.isnan(c)).alias(f"{n}__miss")]
-    wide = raw.agg(*aggs)
-    entries = []
-    for n in BASE_FEATURES:
-        entries.append((n, F.col(f"{n}__inf"), F.col(f"{n}__miss")))
-    if vocab is not None:
-        for n in vocab.feature_names()[len(BASE_FEATURES):]:
-            entries.append((n, F.lit(0).cast("long"), F.lit(0).cast("long")))
-    rows = F.array(*[F.struct(F.lit(n).alias("feature"), inf.alias("infinite_count"), miss.alias("missing_count"),
-                              F.try_divide(inf * 100.0, F.col("__rows")).alias("infinite_pct"),
-                              F.try_divide(miss * 100.0, F.col("__rows")).alias("missing_pct"))
-                     for n, inf, miss in entries])
-    return wide.select(F.inline(rows))
+    flagged = F.transform(feature_values(raw, vocab, lambda value: value), lambda x, i: F.struct(
+        i.alias("position"), (F.abs(x) == float("inf")).alias("infinite"), (x.isNull() | F.isnan(x)).alias("missing")))
+    faults = raw.select(F.inline(F.filter(flagged, lambda f: f["infinite"] | f["missing"]))).groupBy("position").agg(
+        F.count_if("infinite").alias("infinite_count"), F.count_if("missing").alias("missing_count"))
+    names = split_rows.sparkSession.createDataFrame(
+        list(enumerate(vocab.feature_names())), "position int, feature string")
+    counted = names.join(faults, "position", "left").na.fill(0, ["infinite_count", "missing_count"])
+    rows = split_rows.agg(F.count("*").alias("rows"))
+    return counted.join(F.broadcast(rows), F.lit(True)).select(
+        "feature", "infinite_count", "missing_count",
+        F.try_divide(F.col("infinite_count") * 100.0, F.col("rows")).alias("infinite_pct"),
+        F.try_divide(F.col("missing_count") * 100.0, F.col("rows")).alias("missing_pct"))
 
 
 def uncapped_features(split_rows: DataFrame, vocab: Vocabulary) -> DataFrame:
     """(event_id, split, is_cascade, features) with sanitized values, uncapped."""
     raw = raw_feature_columns(split_rows)
-    base = F.array(*[sanitize(F.col(n)) for n in BASE_FEATURES])
-    onehot = F.concat(_one_hot(F.col("carrier"), vocab.kept("carrier")),
-                      _one_hot(_bucket_column(vocab), vocab.kept("airport")),
-                      _one_hot(F.col("event_type"), vocab.kept("event_type")))
-    return raw.select("event_id", "split", "is_cascade", F.concat(base, onehot).alias("features"))
+    return raw.select("event_id", "split", "is_cascade", feature_values(raw, vocab, sanitize).alias("features"))
 
 
 def fit_caps(features: DataFrame, max_abs: list[float]) -> dict[int, float]:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+#: Groups over which left rows without a key or time are spread.
+SPREAD = 4096
+
 
 def asof_join(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,
               by: list[tuple[str, str]], tolerance_seconds: int, right_tie: str,
@@ -44,15 +47,16 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_time: str, right_time:
     valid = lt.isNotNull()
     for lk, _ in by:
         valid = valid & F.col(lk).isNotNull()
-    left_flagged = left.withColumn("__ok", valid)
 
-    lpart = left_flagged.where("__ok").select(
-        *[F.col(lk).alias(n) for (lk, _), n in zip(by, key_names)],
+    # Rows that cannot match travel along without keys, spread over many groups.
+    lpart = left.select(
+        *[F.when(valid, F.col(lk)).alias(n) for (lk, _), n in zip(by, key_names)],
         lt.alias("__t"), F.lit(1).alias("__side"),
         F.lit(None).cast(right.schema[right_tie].dataType).alias("__tie"),
         F.lit(None).cast(rtype).alias("__r"),
         F.struct(*[F.col(c) for c in left.columns]).alias("__l"),
-    ).withColumn("__b", F.floor(F.col("__t") / width))
+        F.when(valid, F.floor(lt / width)).otherwise(F.pmod(F.xxhash64(*left.columns), F.lit(SPREAD))).alias("__b"),
+    )
 
     rt = F.unix_seconds(F.col(right_time).cast("timestamp"))
     rsel = right.select(
@@ -91,12 +95,7 @@ def asof_join(left: DataFrame, right: DataFrame, *, left_time: str, right_time:
     fok = F.col("__fw").isNotNull() & (fdist <= tol)
     chosen = (F.when(bok & (~fok | (bdist <= fdist)), F.col("__bk.r"))
               .when(fok, F.col("__fw.r")))
-    matched = scanned.select(
+    return scanned.select(
         *[F.col("__l").getField(c).alias(c) for c in left.columns],
         *[chosen.getField(c).alias(prefix + c) for c in names],
     )
-    unmatched = left_flagged.where(~F.col("__ok")).select(
-        *[F.col(c) for c in left.columns],
-        *[F.lit(None).cast(rtype[c].dataType).alias(prefix + c) for c in names],
-    )
-    return matched.unionByName(unmatched)

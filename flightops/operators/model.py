@@ -4,8 +4,11 @@ The objective is C * sum_i w_i * logloss_i + 0.5 * |beta|^2 with balanced
 weights w_i = n / (2 * n_class(i)) and an unpenalized intercept.  Spark's
 `LogisticRegression` minimizes (1 / sum w) * sum w_i * logloss_i +
 regParam / 2 * |beta|^2, so the two agree with regParam = 1 / (C * sum w).
-Features are standardized beforehand with train-split statistics
-(population deviation), so Spark's own standardization is switched off.
+Features are scaled beforehand with train-split statistics (population
+deviation), so Spark's own standardization is switched off.  They are not
+centred: most are one-hot indicators, which stay sparse that way.  Centring
+only moves the unpenalized intercept, so the coefficients are the same and
+`centred_intercept` gives the intercept for centred features.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +45,17 @@ class Scaler:
         scales = F.array(*[F.lit(float(s)) for s in self.scale])
         return F.zip_with(F.zip_with(features, means, lambda x, m: x - m), scales, lambda d, s: d / s)
 
+    def vectors(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their features scaled, not centred, as the sparse vector column `vec`.
+
+        Features that are constant on the train split become 0: nothing can be
+        learned from them, and their coefficient is 0.
+        """
+        factors = F.array(*[F.lit(1 / s if s else 0.0) for s in self.std])
+        dense = rows.withColumn("dense", array_to_vector(F.zip_with("features", factors, lambda x, f: x * f)))
+        sized = VectorSizeHint(inputCol="dense", size=len(self.features), handleInvalid="optimistic").transform(dense)
+        return VectorAssembler(inputCols=["dense"], outputCol="vec").transform(sized).drop("dense", "features")
+
     def table(self, spark: SparkSession) -> DataFrame:
         rows = [(i, n, float(m), float(s), float(c))
                 for i, (n, m, s, c) in enumerate(zip(self.features, self.mean, self.std, self.scale))]
@@ -92,14 +107,13 @@ def balanced_weight(label: str, counts: dict[int, int]) -> Column:
     return expr
 
 
-def fit_classifier(scaled: DataFrame, c: float = DEFAULT_C) -> LogisticRegressionModel:
-    """Fit on the train split of `scaled` (columns `features`, `is_cascade`)."""
-    train = scaled.where(F.col("split") == "train")
+def fit_classifier(vectors: DataFrame, c: float = DEFAULT_C) -> LogisticRegressionModel:
+    """Fit on the train split of `vectors` (columns `vec` from `Scaler.vectors`, `is_cascade`)."""
+    train = vectors.where(F.col("split") == "train")
     counts = {int(r["is_cascade"]): int(r["n"]) for r in
               train.groupBy("is_cascade").agg(F.count(F.lit(1)).alias("n")).collect()}
     weight_sum = float(sum(counts.values()))
-    data = train.select(array_to_vector("features").alias("vec"),
-                        F.col("is_cascade").cast("double").alias("label"),
+    data = train.select("vec", F.col("is_cascade").cast("double").alias("label"),
                         balanced_weight("is_cascade", counts).alias("weight"))
     lr = LogisticRegression(featuresCol="vec", labelCol="label", weightCol="weight",
                             regParam=1.0 / (c * weight_sum), elasticNetParam=0.0,
@@ -108,18 +122,22 @@ def fit_classifier(scaled: DataFrame, c: float = DEFAULT_C) -> LogisticRegressio
     return lr.fit(data)
 
 
-def coefficient_table(model: LogisticRegressionModel, names: list[str], spark: SparkSession) -> DataFrame:
-    """(feature, coefficient, abs_coefficient) per feature, plus 'intercept'."""
-    coefs = [float(x) for x in model.coefficients.toArray()]
-    rows = [(n, v, abs(v)) for n, v in zip(names, coefs)]
-    rows.append(("intercept", float(model.intercept), abs(float(model.intercept))))
+def centred_intercept(model: LogisticRegressionModel, scaler: Scaler) -> float:
+    """The intercept that goes with the same coefficients on standardized (centred) features."""
+    shift = sum(float(b) * m / s for b, m, s in zip(model.coefficients.toArray(), scaler.mean, scaler.scale))
+    return float(model.intercept) + shift
+
+
+def coefficient_table(model: LogisticRegressionModel, scaler: Scaler, spark: SparkSession) -> DataFrame:
+    """(feature, coefficient, abs_coefficient) on standardized features, plus 'intercept'."""
+    coefs = [float(x) for x in model.coefficients.toArray()] + [centred_intercept(model, scaler)]
+    rows = [(n, v, abs(v)) for n, v in zip([*scaler.features, "intercept"], coefs)]
     return spark.createDataFrame(rows, "feature string, coefficient double, abs_coefficient double")
 
 
-def score(model: LogisticRegressionModel, scaled: DataFrame) -> DataFrame:
-    """(event_id, split, y_true, y_proba, y_pred) for every row of `scaled`."""
-    vec = scaled.select("event_id", "split", "is_cascade", array_to_vector("features").alias("vec"))
-    out = model.setFeaturesCol("vec").transform(vec)
+def score(model: LogisticRegressionModel, vectors: DataFrame) -> DataFrame:
+    """(event_id, split, y_true, y_proba, y_pred) for every row of `vectors`."""
+    out = model.setFeaturesCol("vec").transform(vectors)
     proba = vector_to_array(F.col("probability")).getItem(1)
     return out.select("event_id", "split", F.col("is_cascade").cast("int").alias("y_true"),
                       proba.alias("y_proba"), (proba > 0.5).cast("int").alias("y_pred"))

@@ -2,10 +2,10 @@
 
 `CascadeModel` follows the operational `Stages` through labelling, the
 stratified split, train-only vocabularies and caps, standardization, the
-logistic-regression fit and scoring.  The labelled feature table is
-checkpointed to the session's checkpoint folder once: fitting iterates over
-it many times, and cutting its long lineage (cleaning, propagation, two
-as-of joins) keeps recomputation after an executor loss short.
+logistic-regression fit and scoring.  The training set, its split and the test
+scores have several readers each, so they are written once below the
+session's checkpoint folder; the as-of join and the predictions before them
+run once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flightops.operators import evaluation, features as feat, model as mdl
 from flightops.plans.stages import Stages
-from flightops.session import materialize
+from flightops.session import store_stage
 
 
 class CascadeModel:
@@ -38,12 +38,12 @@ class CascadeModel:
     @cached_property
     def training_set(self) -> DataFrame:
         s = self.stages
-        return feat.training_set(s.telemetry, s.labels, s.assets, s.weather)
+        return store_stage(feat.training_set(s.telemetry, s.labels, s.assets, s.weather), "training-set")
 
     @cached_property
     def split_rows(self) -> DataFrame:
-        """Training rows with their split, materialized once (reliable checkpoint)."""
-        return materialize(feat.stratified_split(self.training_set, self.seed))
+        """Training rows with their split."""
+        return store_stage(feat.stratified_split(self.training_set, self.seed), "split")
 
     @cached_property
     def vocabulary(self) -> feat.Vocabulary:
@@ -77,24 +77,24 @@ class CascadeModel:
         return mdl.fit_scaler(self.feature_matrix, self.feature_names)
 
     @cached_property
-    def scaled(self) -> DataFrame:
-        return self.feature_matrix.withColumn("features", self.scaler.apply(F.col("features")))
+    def vectors(self) -> DataFrame:
+        return self.scaler.vectors(self.feature_matrix)
 
     @cached_property
     def model(self):
-        return mdl.fit_classifier(self.scaled, self.c)
+        return mdl.fit_classifier(self.vectors, self.c)
 
     @cached_property
     def coefficients(self) -> DataFrame:
-        return mdl.coefficient_table(self.model, self.feature_names, self.spark)
+        return mdl.coefficient_table(self.model, self.scaler, self.spark)
 
     @cached_property
     def scored(self) -> DataFrame:
-        return mdl.score(self.model, self.scaled)
+        return mdl.score(self.model, self.vectors)
 
-    @property
+    @cached_property
     def test_scores(self) -> DataFrame:
-        return self.scored.where(F.col("split") == "test")
+        return store_stage(self.scored.where(F.col("split") == "test"), "test-scores")
 
     @property
     def validation_scores(self) -> DataFrame:
@@ -148,5 +148,4 @@ def score_telemetry(stages: Stages, path: str) -> DataFrame:
     events = feat.describe_events(stages.telemetry, stages.assets, stages.weather).withColumns(
         {"split": F.lit(None).cast("string"), "is_cascade": F.lit(None).cast("int")})
     features = feat.apply_caps(feat.uncapped_features(events, vocabulary), caps)
-    scaled = features.withColumn("features", scaler.apply(F.col("features")))
-    return mdl.score(model, scaled).select("event_id", "y_proba", "y_pred")
+    return mdl.score(model, scaler.vectors(features)).select("event_id", "y_proba", "y_pred")

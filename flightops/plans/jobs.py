@@ -61,7 +61,7 @@ def remove_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return Stages.from_folder(spark, folder).clean
+    return Stages.from_folder(spark, folder, materialize_stages=False).clean
 
 
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Lazy wiring of every derived table from the raw inputs.
 
 `Stages` builds each table once per instance.  The two tables that many
-later stages read - the cleaned legs and the events - are materialized to
-the session's checkpoint folder the first time they are needed (when
+later stages read - the cleaned legs and the events - are written as Parquet
+below the session's checkpoint folder the first time they are needed (when
 `materialize_stages` is on), so the expensive prefix of the plan runs once
-and a lost executor recomputes only from the stored copy.  Every other table
+and later stages read only the columns they use.  Every other table
 stays a lazy DataFrame over them.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightops.operators import assets as assets_ops
 from flightops.operators import cleaning, events as event_ops, propagation, state, weather
-from flightops.session import materialize
+from flightops.session import store_stage
 from flightops.sources.tables import FlightTables, load_tables
 
 
@@ -41,12 +41,13 @@ class Stages:
     def spark(self) -> SparkSession:
         return self.tables.flight_records.sparkSession
 
-    def _stored(self, df: DataFrame) -> DataFrame:
-        return materialize(df) if self.materialize_stages else df
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        return store_stage(df, name) if self.materialize_stages else df
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self._stored(cleaning.clean_flights(self.tables.flight_records, self.tables.airport_lookup))
+        legs = cleaning.clean_flights(self.tables.flight_records, self.tables.airport_lookup)
+        return self._stored(legs, "legs")
 
     @cached_property
     def assets(self) -> DataFrame:
@@ -58,7 +59,7 @@ class Stages:
 
     @cached_property
     def events(self) -> DataFrame:
-        return self._stored(event_ops.build_events(self.registered))
+        return self._stored(event_ops.build_events(self.registered), "events")
 
     @cached_property
     def dependencies(self) -> DataFrame:

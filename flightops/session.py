@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -52,6 +52,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/flightops-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store_stage(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet below the checkpoint root and return the stored rows.
+
+    For tables with several consumers: each reads only the columns and rows it
+    needs, and a lost executor costs a re-read instead of a recomputation.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Write `df` once to the checkpoint folder and return the re-read copy.
 

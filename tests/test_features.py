@@ -37,3 +37,36 @@ def test_caps_clip_only_extreme_features(spark):
     assert abs(caps[1] - expected) <= 1e-6 * expected
     row = features.apply_caps(df, caps).where("event_id = 'e99'").first()["features"]
     assert row == [99.0, caps[1]]
+
+
+def test_quality_counts_every_feature_of_every_row(spark):
+    vocab = features.Vocabulary({"carrier": ["AA", "BB"], "airport": ["1", "OTHER"], "event_type": ["ARRIVAL"]},
+                                {1: "1"})
+    assets = [c for c in features.ASSET_FEATURES if c != "NO_SEATS"]
+    rows = [(None, 1.0), (5.0, float("inf")), (6.0, float("-inf")), (float("nan"), 2.0)]
+    df = spark.createDataFrame(rows, "NO_SEATS double, total_flights double").selectExpr(
+        "'e' as event_id", "'train' as split", "1 as is_cascade", "'BB' as carrier", "'ARRIVAL' as event_type",
+        "cast(null as bigint) as location", "timestamp'2024-01-01 00:00:00' as timestamp", "NO_SEATS", "total_flights",
+        *[f"1.0D as {c}" for c in assets if c != "total_flights"], "3 as weather_severity_index",
+        *[f"true as {c}" for c in features.CAUSE_FLAGS])
+    got = {r["feature"]: r for r in features.feature_quality(df, vocab).collect()}
+    assert list(sorted(got)) == sorted(vocab.feature_names())
+    assert (got["NO_SEATS"]["missing_count"], got["NO_SEATS"]["missing_pct"]) == (2, 50.0)
+    assert (got["total_flights"]["infinite_count"], got["total_flights"]["infinite_pct"]) == (2, 50.0)
+    assert all(r["missing_count"] + r["infinite_count"] == 0 for f, r in got.items()
+               if f not in ("NO_SEATS", "total_flights"))
+
+
+def test_weather_comes_from_the_nearest_midnight_within_an_hour(spark):
+    weather = spark.sql("""select * from values
+        (7L, timestamp'2024-01-02 00:00:00', 4, 'a'), (7L, timestamp'2024-01-03 00:00:00', 9, null)
+        as t(location, timestamp, weather_severity_index, data_source)""")
+    times = ["2024-01-01 22:59:59", "2024-01-01 23:00:00", "2024-01-02 01:00:00", "2024-01-02 01:00:00.5",
+             "2024-01-02 23:30:00", None]
+    events = spark.createDataFrame([(t, "DEPARTURE", 7, 8) for t in times] + [(times[1], "ARRIVAL", 7, 8)],
+                                   "event_id string, event_type string, origin long, destination long")
+    events = events.withColumn("timestamp", events["event_id"].cast("timestamp"))
+    got = [(r["event_id"], r["location"], r["weather_severity_index"])
+           for r in features.asof_weather(events, weather).collect()]
+    expected = [(t, 7, s) for t, s in zip(times, [None, 4, 4, None, None, None])] + [(times[1], 8, None)]
+    assert sorted(got, key=str) == sorted(expected, key=str)

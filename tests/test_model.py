@@ -24,22 +24,21 @@ def test_fit_reaches_stated_optimum_and_reloads(spark, tmp_path):
     scaler = mdl.fit_scaler(df, names)
     assert scaler.std[3] == 0.0 and scaler.scale[3] == 1.0
     scaled = df.withColumn("features", scaler.apply(F.col("features")))
-    model = mdl.fit_classifier(scaled)
+    model = mdl.fit_classifier(scaler.vectors(df))
     coefs = [float(v) for v in model.coefficients.toArray()]
-    grad, g0, wsum = mdl.objective_gradient(scaled, coefs, float(model.intercept))
+    grad, g0, wsum = mdl.objective_gradient(scaled, coefs, mdl.centred_intercept(model, scaler))
     scale = max(1.0, wsum)
     assert max(abs(g) for g in grad) / scale < 1e-4 and abs(g0) / scale < 1e-4
     # balanced weights sum to the number of training rows
     assert math.isclose(wsum, scaled.where("split = 'train'").count(), rel_tol=1e-9)
-    scores = {r["event_id"]: r["y_proba"] for r in mdl.score(model, scaled).collect()}
+    scores = {r["event_id"]: r["y_proba"] for r in mdl.score(model, scaler.vectors(df)).collect()}
     path = str(tmp_path / "artifacts")
     mdl.save_artifacts(path, model, scaler, {}, {"model_type": "logistic_regression"})
     model2, scaler2, caps2, meta = mdl.load_artifacts(spark, path)
     assert scaler2.features == names and caps2 == {} and meta["model_type"] == "logistic_regression"
-    scaled2 = df.withColumn("features", scaler2.apply(F.col("features")))
-    again = {r["event_id"]: r["y_proba"] for r in mdl.score(model2, scaled2).collect()}
+    again = {r["event_id"]: r["y_proba"] for r in mdl.score(model2, scaler2.vectors(df)).collect()}
     assert again == scores
     # probabilities agree with the coefficients' logistic function
     row = scaled.where("event_id = 'e1'").first()
-    margin = float(model.intercept) + sum(c * x for c, x in zip(coefs, row["features"]))
+    margin = mdl.centred_intercept(model, scaler) + sum(c * x for c, x in zip(coefs, row["features"]))
     assert abs(scores["e1"] - 1 / (1 + math.exp(-margin))) < 1e-9
