@@ -93,9 +93,9 @@ class Passages:
 
     def _dense(self, at: np.ndarray) -> np.ndarray:
         """The places that lie in a stretch with as many hits as the least bound asks for."""
-        if not len(at):
-            return at
         least = int(self.needed.min())
+        if len(at) < least:
+            return at[:0]
         reach = max(len(c) for c in self.codes) + int(self.edits.max())
         enough = np.flatnonzero(at[least - 1:] - at[:len(at) - least + 1] <= reach)
         covers = np.zeros(len(at) + 1, np.int64)

@@ -20,6 +20,12 @@ def test_passages_are_found_up_to_some_edits(spark, block_chars):
     assert next(r["edits"] for r in found if r["doc_id"] == 1) == 0
 
 
+def test_texts_with_few_shared_characters_hold_no_passage(spark):
+    rows = [(n, PASSAGE[:n]) for n in range(8, 36)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    assert find_passages(docs, spark.createDataFrame([(9, PASSAGE)], "item_id long, text string")).count() == 0
+
+
 def test_licence_phrases_and_notices(spark):
     docs = spark.createDataFrame([
         (1, "All rights reserved. Some CC-BY text, all RIGHTS reserved"), (2, "Released under the MIT License."),
