@@ -20,6 +20,22 @@ def test_passages_are_found_up_to_some_edits(spark, block_chars):
     assert next(r["edits"] for r in found if r["doc_id"] == 1) == 0
 
 
+def test_excerpts_from_any_place_of_an_item_are_found(spark):
+    item = PASSAGE + " " + PASSAGE[::-1]
+    docs = spark.createDataFrame([(i, f"before {item[i:i + 100]} after") for i in range(len(item) - 99)],
+                                 "doc_id long, text string")
+    found = find_passages(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["edits"]) for r in found) == [(i, 0) for i in range(len(item) - 99)]
+    assert all(r["start"] <= 7 and r["end"] >= 107 for r in found)
+
+
+def test_short_items_are_found_without_edits(spark):
+    docs = spark.createDataFrame([(1, "So Seven\tWizards brew"), (2, "seven wizard brew"), (3, "2 + 2 = 4"), (4, " ")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(7, "seven wizards"), (8, "= 4"), (9, " "), (10, "")], "item_id long, text string")
+    assert {tuple(r) for r in find_passages(docs, items).collect()} == {(1, 7, 3, 16, 0), (3, 8, 6, 9, 0)}
+
+
 def test_texts_with_few_shared_characters_hold_no_passage(spark):
     rows = [(n, PASSAGE[:n]) for n in range(8, 36)]
     docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
