@@ -49,6 +49,11 @@ class Lines:
     def text(self, i: int) -> str:
         return self.codes[self.starts[i]:self.ends[i]].tobytes().decode("utf-32-le")
 
+    def with_words(self) -> np.ndarray:
+        """Whether each line has a character other than white space."""
+        inside = np.r_[0, np.cumsum((self.codes != 32) & ((self.codes < 9) | (self.codes > 13)))]
+        return inside[self.ends] > inside[self.starts]
+
 
 def lines_of(column: pa.ChunkedArray, slice_chars: int = SLICE_CHARS) -> Iterator[Lines]:
     """Lines of a text column, a few texts at a time; null reads as empty."""
@@ -152,11 +157,12 @@ def near_copies(lines: DataFrame) -> DataFrame:
 
 def deduplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       min_chars: int = 20, block_bytes: int = lookup.BLOCK_BYTES) -> DataFrame:
-    """Drop every line for which an earlier line of the corpus is at most one edit away.
+    """Drop every line for which an earlier line of the corpus is equal or one edit away.
 
     Earlier means: in a document with a smaller id, or further up in the same
     one.  Edits are inserted, deleted or replaced code points.  Lines shorter
-    than `min_chars` always stay.  Returns one row per input row: `row` (a
+    than `min_chars` only go if an earlier one is equal, and always stay if they
+    hold no word.  Returns one row per input row: `row` (a
     struct of its other columns), `text` (the lines left, null if it was null),
     `n_lines` and `n_removed`.  Rows without an id count as last; rows that
     share an id keep the first of their common lines in the order of their texts.
@@ -165,16 +171,20 @@ def deduplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     whole_rows, blocks = lookup.in_blocks(docs, doc_id, text, others, block_bytes=block_bytes)
     buckets = blocks // 2 + 1
 
-    def candidates(lines: Lines) -> np.ndarray:
-        return np.flatnonzero(lines.ends - lines.starts >= max(min_chars, PARTS))
+    def editable(lines: Lines) -> np.ndarray:
+        return lines.ends - lines.starts >= max(min_chars, PARTS)
+
+    def repeatable(lines: Lines) -> np.ndarray:
+        return editable(lines) | lines.with_words()
 
     def ask(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         block_no, ids = key[0].as_py(), lookup.ranks_of(block["id"])
         whole, ranks, parts, owners = ([np.empty(0, t)] for t in (np.uint64, np.int64, np.uint64, np.uint32))
         for lines in lines_of(block["text"]):
-            at = candidates(lines)
+            at = np.flatnonzero(repeatable(lines))
             whole.append(lines.keys[at])
             ranks.append(ids[lines.first + np.searchsorted(lines.bounds, at, "right") - 1])
+            at = np.flatnonzero(editable(lines))
             parts.append(_part_keys(lines, at).ravel())
             owners.append(np.tile(lines.keys[at].astype(np.uint32), 2 * PARTS))
         return pa.concat_tables([
@@ -189,8 +199,9 @@ def deduplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         rows: dict[int, tuple] = {}
         gone = [np.empty(0, np.uint64)]
         for lines in lines_of(block["text"]) if len(known) else ():
-            at = candidates(lines)
-            gone.append(np.unique(lines.keys[at][lookup.contains(known, lines.keys[at])]))
+            keys = lines.keys[repeatable(lines)]
+            gone.append(np.unique(keys[lookup.contains(known, keys)]))
+            at = np.flatnonzero(editable(lines))
             parts = _part_keys(lines, at)
             hit = lookup.contains(known, parts.ravel()).reshape(parts.shape)
             masks = (hit[:PARTS] << np.arange(PARTS)[:, None]).sum(0)
@@ -227,7 +238,7 @@ def deduplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         keys, usable, sizes = [], [], []
         for lines in lines_of(block["text"]):
             keys.append(lines.keys)
-            usable.append(np.isin(np.arange(len(lines.keys)), candidates(lines), assume_unique=True))
+            usable.append(repeatable(lines))
             sizes.append(np.diff(lines.bounds))
         keys, usable, sizes = np.concatenate(keys), np.concatenate(usable), np.concatenate(sizes)
         earlier = np.ones(len(keys), bool)

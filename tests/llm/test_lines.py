@@ -34,15 +34,23 @@ def test_lines_equal_a_comparison_of_all_pairs(spark, block_bytes):
     for i, text in rows:
         left = []
         for line in text.split("\n") if text is not None else []:
+            known = bool(line.strip()) and line in seen
             if len(line) >= 4:
-                known = any(_one_edit(line, other) for other in seen)
-                seen.append(line)
-                if known:
-                    continue
-            left.append(line)
+                known = known or any(len(other) >= 4 and _one_edit(line, other) for other in seen)
+            seen.append(line)
+            if not known:
+                left.append(line)
         assert got[i] == (None if text is None else "\n".join(left))
 
 
+@pytest.mark.parametrize("block_bytes", [10, 1 << 20])
+def test_short_lines_go_only_as_exact_repeats(spark, block_bytes):
+    docs = spark.createDataFrame([(1, "And so.\n\nAnd so.\n \n7"), (2, "And so.\n\n \nAnd no.\n7")],
+                                 "doc_id long, text string")
+    got = deduplicate_lines(docs, block_bytes=block_bytes).select("row.doc_id", "text", "n_removed").collect()
+    assert {tuple(r) for r in got} == {(1, "And so.\n\n \n7", 1), (2, "\n \nAnd no.", 2)}
+
+
 def test_clashing_columns_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a line that is long enough", 5)], "doc_id long, text string, block int")
     assert deduplicate_lines(docs).select("row.block", "text").collect()[0][0] == 5
