@@ -8,6 +8,7 @@ covers is the match's score.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -104,10 +105,11 @@ class Licences:
     def _chain(self, runs: list[tuple[int, int, int]]) -> int:
         """Most words of a notice that runs cover in order, with at most `gap` words between runs."""
         best: list[int] = []
-        for i, (at, end, length) in enumerate(runs):
-            before = (best[j] for j, (to, last, _) in enumerate(runs[max(0, i - 64):i], max(0, i - 64))
-                      if to <= at - length <= to + self.gap and last <= end - length)
-            best.append(length + max(before, default=0))
+        places = [at for at, _, _ in runs]
+        for at, end, length in runs:
+            start = at - length
+            near = range(bisect_left(places, start - self.gap), bisect_right(places, start))
+            best.append(length + max((best[j] for j in near if runs[j][1] <= end - length), default=0))
         return max(best)
 
 

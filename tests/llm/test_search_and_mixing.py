@@ -55,6 +55,12 @@ def test_licence_phrases_and_notices(spark):
     assert rows[4]["n_words"] == 0 and rows[5]["n_base"] == 0 and rows[5]["score"] == 0.0
 
 
+def test_runs_of_repetitive_notices_are_chained_whole(spark):
+    notice = "one two three four " + "a b c d " * 200 + "five six seven eight"
+    docs = spark.createDataFrame([(1, "one two three four x a b c d x five six seven eight")], "doc_id long, text string")
+    assert find_licences(docs, phrases={}, notices={notice: "long"}).first()["score"] == 12 / 808
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 7), "abc"[i % 3] if i % 10 else None) for i in range(300)] + [(1000, "w " * 900, "d")]
     mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).cache()
