@@ -51,7 +51,12 @@ NOTICES = {
 WORD_BYTES = np.ones(256, bool)
 WORD_BYTES[[*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]] = False
 FOUND = ("doc_id long, n_words long, n_base long, first_word long, last_word long,"
-         " base_labels array<string>, labels array<string>, score double")
+         " base_labels array<string>, labels array<string>, score double,"
+         " spans array<struct<label:string,start:long,end:long,share:double>>")
+SPAN = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("share", pa.float64())])
+
+#: First word in the text, end, and words of the notice that it covers.
+Chain = tuple[int, int, int]
 
 
 class Licences:
@@ -82,9 +87,9 @@ class Licences:
             text = int(np.searchsorted(bounds, a, "right")) - 1
             yield text, int(a - bounds[text]), at[a:b + 2].tolist()
 
-    def find(self, stretches: list[tuple[int, list[int]]]) -> tuple[list[tuple[int, int]], dict[int, float]]:
-        """Phrase places (phrase, first word) of one text, and each notice's best covered share."""
-        places, runs, shares = [], defaultdict(list), {}
+    def find(self, stretches: list[tuple[int, list[int]]]) -> tuple[list[tuple[int, int]], dict[int, list[Chain]]]:
+        """Phrase places (phrase, first word) of one text, and the chains of each notice."""
+        places, runs, chains = [], defaultdict(list), defaultdict(list)
         for start, numbers in stretches:
             stats = self.automaton.match(numbers)
             for i, (state, length) in enumerate(stats):
@@ -93,24 +98,49 @@ class Licences:
                     if size <= length and text < self.n_phrases:
                         places.append((text, start + i + 1 - size))
                     elif size <= length:
-                        shares[text] = 1.0
+                        chains[text].append((start + i + 1 - size, start + i + 1, size))
                 if length >= self.least_run and (i + 1 == len(stats) or stats[i + 1][1] <= length):
                     for text, end in self.automaton.ends[state]:
                         runs[text].append((start + i + 1, end, length))
         for text, found in runs.items():
             if text >= self.n_phrases:
-                shares[text] = max(shares.get(text, 0.0), self._chain(found) / len(self.texts[text]))
-        return places, shares
+                chains[text] += self._chains(found)
+        return places, chains
+
+    def _chains(self, runs: list[tuple[int, int, int]]) -> list[Chain]:
+        """For each run, the chain ending with it that covers most words of a notice.
 
-    def _chain(self, runs: list[tuple[int, int, int]]) -> int:
-        """Most words of a notice that runs cover in order, with at most `gap` words between runs."""
-        best: list[int] = []
+        A chain's runs are in the notice's order, with at most `gap` words between them.
+        """
+        best: list[Chain] = []
         places = [at for at, _, _ in runs]
         for at, end, length in runs:
             start = at - length
             near = range(bisect_left(places, start - self.gap), bisect_right(places, start))
-            best.append(length + max((best[j] for j in near if runs[j][1] <= end - length), default=0))
-        return max(best)
+            covered, first = max(((best[j][2], best[j][0]) for j in near if runs[j][1] <= end - length),
+                                 default=(0, start))
+            best.append((first, at, covered + length))
+        return best
+
+    def spans(self, places: list[tuple[int, int]], chains: dict[int, list[Chain]],
+              share: float) -> list[tuple[str, int, int, float]]:
+        """Label, first word, end and share of every phrase and of every notice covered to `share` or more."""
+        found = [(self.labels[p], start, start + len(self.texts[p]), 1.0) for p, start in places]
+        for notice, some in chains.items():
+            size = len(self.texts[notice])
+            found += [(self.labels[notice], start, end, covered / size)
+                      for start, end, covered in _apart([c for c in some if c[2] / size >= share])]
+        return sorted(found, key=lambda span: (span[1:3], span[0]))
+
+
+def _apart(chains: list[Chain]) -> list[Chain]:
+    """Chains that do not overlap, those that cover most words first."""
+    kept: list[Chain] = []
+    for chain in sorted(chains, key=lambda c: (-c[2], c[1] - c[0], c[0])):
+        at = bisect_left(kept, chain)
+        if (at == 0 or kept[at - 1][1] <= chain[0]) and (at == len(kept) or chain[1] <= kept[at][0]):
+            kept.insert(at, chain)
+    return kept
 
 
 def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -122,8 +152,9 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Returns one row per input row: doc_id, n_words, n_base (places where a
     phrase stands), first_word and last_word (least and greatest start of one,
     else null), base_labels, labels (also of notices covered to `share` or
-    more), and score (best covered share of any phrase or notice).  Null texts
-    count as empty.
+    more), score (best covered share of any phrase or notice), and spans: label,
+    start, end (in words, end exclusive) and covered share of each place where a
+    labelled phrase or notice stands.  Null texts count as empty.
     """
     licences = Licences(phrases, notices, least_run, gap)
 
@@ -136,24 +167,29 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     stretches[i].append((start, numbers))
                 for i, n_words in enumerate(np.diff(words.bounds).tolist()):
                     if i not in stretches:
-                        rows.append((n_words, 0, None, None, [], [], 0.0))
+                        rows.append((n_words, 0, None, None, [], [], 0.0, []))
                         continue
-                    places, shares = licences.find(stretches[i])
+                    places, chains = licences.find(stretches[i])
+                    spans = licences.spans(places, chains, share)
                     starts = [start for _, start in places]
-                    base = {licences.labels[p] for p, _ in places}
-                    more = {licences.labels[n] for n, covered in shares.items() if covered >= share}
+                    covered = [c[2] / len(licences.texts[n]) for n, some in chains.items() for c in some]
                     rows.append((n_words, len(places), min(starts, default=None), max(starts, default=None),
-                                 sorted(base), sorted(base | more), max([*shares.values(), float(bool(places))])))
-            columns = list(zip(*rows)) or [()] * 7
-            types = [pa.int64()] * 4 + [pa.list_(pa.string())] * 2 + [pa.float64()]
+                                 sorted({licences.labels[p] for p, _ in places}), sorted({s[0] for s in spans}),
+                                 max([*covered, float(bool(places))]),
+                                 [dict(zip(("label", "start", "end", "share"), s)) for s in spans]))
+            columns = list(zip(*rows)) or [()] * 8
+            types = [pa.int64()] * 4 + [pa.list_(pa.string())] * 2 + [pa.float64(), pa.list_(SPAN)]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], *(pa.array(c, t) for c, t in zip(columns, types))],
-                names=["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
+                names=["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score",
+                       "spans"])
 
     return docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(scan, FOUND)
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Licence labels of every document."""
+    """Licence labels of every document, and where they stand as `label:start:end:share`."""
     found = find_licences(spark.read.parquet(f"{folder}/documents.parquet"))
-    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+    spans = F.transform("spans", lambda s: F.concat_ws(":", s["label"], s["start"], s["end"], s["share"]))
+    return found.withColumn("spans", spans).withColumns(
+        {c: F.array_join(c, ",") for c in ("base_labels", "labels", "spans")})

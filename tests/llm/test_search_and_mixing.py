@@ -55,6 +55,14 @@ def test_licence_phrases_and_notices(spark):
     assert rows[4]["n_words"] == 0 and rows[5]["n_base"] == 0 and rows[5]["score"] == 0.0
 
 
+def test_every_place_of_a_notice_is_given(spark):
+    notice = "one two three four five six seven eight nine ten"
+    text = f"a {notice} b c One two three four, x, six seven eight nine ten. All rights reserved"
+    found = find_licences(spark.createDataFrame([(1, text)], "doc_id long, text string"), notices={notice: "n"})
+    assert [tuple(s) for s in found.first()["spans"]] == [
+        ("n", 1, 11, 1.0), ("n", 13, 23, 0.9), ("reserved", 23, 26, 1.0)]
+
+
 def test_runs_of_repetitive_notices_are_chained_whole(spark):
     notice = "one two three four " + "a b c d " * 200 + "five six seven eight"
     docs = spark.createDataFrame([(1, "one two three four x a b c d x five six seven eight")], "doc_id long, text string")
