@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from flightops.session import scratch_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write `df` once below `spark.checkpoint.dir` and return the stored rows.
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
