@@ -35,6 +35,7 @@ from flightops.session import scratch_path
 MAGIC = b"HIDS"
 FILE_TOKENS = 1 << 27
 BLOCK_TOKENS = 1 << 20
+BLOCKS_A_TASK = 32
 SLICE_BYTES = 4 << 20
 KNOWN_PIECES = 1 << 21
 NO_ID = np.iinfo(np.int64).min
@@ -280,7 +281,8 @@ def read_token_files(index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names, pa.int64(), mask=names == NO_ID), pa.array(row["start"] + ends - sizes),
                      pa.array(sizes), pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
-    return index.repartition("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, READ)
+    tasks = index.count() // BLOCKS_A_TASK + index.sparkSession.sparkContext.defaultParallelism
+    return index.repartition(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, READ)
 
 
 def decode_block(code: Code, block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
