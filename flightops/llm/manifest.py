@@ -111,7 +111,7 @@ def build_manifest(docs: DataFrame) -> Manifest:
     root = top.select(F.lower(F.hex("digest")), "id").first() or (None, None)
     runs = [_nodes(run) for run in runs + more]
     none = docs.sparkSession.createDataFrame([], "id long, parent long, before binary, after binary")
-    return Manifest(leaves, reduce(DataFrame.union, runs, none), tops.select("tree", F.col("digest").alias("subroot")),
+    return Manifest(leaves, stored(reduce(DataFrame.union, runs, none), "nodes"), tops.select("tree", F.col("digest").alias("subroot")),
                     *root)
 
 
