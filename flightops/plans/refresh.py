@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from flightops.operators import assets as assets_ops, cleaning, events as event_ops
 from flightops.operators import propagation, weather
 from flightops.sources.sinks import write_table
-from flightops.sources.store import _exists
-from flightops.sources.tables import load_tables
+from flightops.sources.tables import exists, load_tables
 
 STAGE_ORDER = [
     "clean_flights", "assets", "registered_flights", "events", "dependencies", "weather",
@@ -52,7 +51,7 @@ def refresh_operational_tables(spark: SparkSession, raw_folder: str, out_folder:
 
     def stage(name: str, build: Callable[[], DataFrame]) -> None:
         path = f"{out}/{name}"
-        if _exists(spark, f"{path}/_SUCCESS"):
+        if exists(spark, f"{path}/_SUCCESS"):
             status.append((name, "skipped"))
         else:
             write_table(build(), path, sort_by=_sorted_by(name))

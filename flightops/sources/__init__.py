@@ -1,7 +1,7 @@
 """Readers and writers for the raw inputs and the derived tables."""
 
 from flightops.sources.tables import (
-    FILE_ORDER, FlightTables, load_tables, read_table,
+    FILE_ORDER, FlightTables, import_tables, load_tables, read_table,
 )
 from flightops.sources.sinks import (
     list_from_text, list_to_text, write_table,

@@ -2,13 +2,13 @@
 
 `read_table` accepts Parquet or header CSV (including the registry `.txt`
 files), checks that required columns exist, casts every column by name to its
-declared type and fills absent optional columns with typed nulls.  Numeric
-text such as `1435.0` is parsed through double first, because a direct cast
-of that text to an integer gives null.
+declared type and fills absent optional columns with typed nulls.  Whole numbers
+may be written `1435.0`.  `import_tables` turns delivered text files into the
+Parquet tables that the jobs read.
 
 With `with_order=True` the reader adds the two file-order columns
 `FILE_ORDER` = (`src_file`, `src_row`): the file path and the row index
-inside that file.  They give "first reported" its meaning for deduplication
+inside that file (of text files, the line).  They give "first reported" its meaning for deduplication
 without funnelling rows through one task.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from flightops import schemas
+from flightops.sources.text import read_text
 
 FILE_ORDER = ["src_file", "src_row"]
 
@@ -38,9 +39,11 @@ def _fmt_of(path: str, fmt: str | None) -> str:
 
 def _cast(col: Column, source_type: DataType, target: DataType) -> Column:
     if isinstance(source_type, StringType) and isinstance(target, (IntegerType, LongType)):
-        return F.trim(col).try_cast("double").try_cast(target.simpleString())
+        kind = target.simpleString()
+        return F.coalesce(F.trim(col).try_cast(kind), F.trim(col).try_cast("double").try_cast(kind))
     if isinstance(source_type, StringType) and isinstance(target, DoubleType):
-        return F.trim(col).try_cast("double")
+        number = F.trim(col).try_cast("double")
+        return F.when(~F.isnan(number), number)
     if source_type == target:
         return col
     return col.try_cast(target.simpleString())
@@ -54,7 +57,7 @@ def conform(df: DataFrame, schema: StructType, required: list[str] = (),
     Missing required columns raise `ValueError`; missing optional ones become
     typed nulls.  Columns listed in `keep` are carried through unchanged.
     """
-    present = {f.name.replace(" ", "_").replace("-", "_"): f for f in df.schema.fields}
+    present = {f.name.strip().replace(" ", "_").replace("-", "_"): f for f in df.schema.fields}
     missing = [c for c in required if c not in present]
     if missing:
         raise ValueError(f"missing required columns: {', '.join(missing)}")
@@ -73,25 +76,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType,
                with_order: bool = False, glob: str | None = None) -> DataFrame:
     """Read one table at `path` (a file or folder) to the declared `schema`."""
     kind = _fmt_of(path, fmt)
+    if kind == "csv":
+        return conform(read_text(spark, path, glob), schema, required, FILE_ORDER if with_order else [])
     reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if kind == "csv":
-        raw = reader.option("header", True).option("inferSchema", False).csv(path)
-    else:
-        raw = reader.format(kind).load(path)
-    keep = []
+    raw = reader.format(kind).load(path)
     if with_order:
-        if kind == "parquet":
-            raw = raw.withColumn("src_file", F.col("_metadata.file_path")) \
-                     .withColumn("src_row", F.col("_metadata.row_index"))
-        else:
-            # Text sources expose no row index; the per-partition id keeps
-            # the order of rows inside each file split.
-            raw = raw.withColumn("src_file", F.col("_metadata.file_path")) \
-                     .withColumn("src_row", F.monotonically_increasing_id())
-        keep = FILE_ORDER
-    return conform(raw, schema, required, keep)
+        raw = raw.withColumn("src_file", F.col("_metadata.file_path")) \
+                 .withColumn("src_row", F.col("_metadata.row_index"))
+    return conform(raw, schema, required, FILE_ORDER if with_order else [])
 
 
 @dataclass
@@ -105,6 +99,12 @@ class FlightTables:
     aircraft_types: DataFrame
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`, in any store that Spark reads."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path`, in any store that Spark reads, is a folder."""
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -133,3 +133,25 @@ def load_tables(spark: SparkSession, folder: str, suffix: str = ".parquet",
         aircraft_registry=one("aircraft_registry"),
         aircraft_types=one("aircraft_types"),
     )
+
+
+#: Rows in each file that `import_tables` writes.
+FILE_ROWS = 4_000_000
+
+
+def import_tables(spark: SparkSession, source: str, target: str, file_rows: int = FILE_ROWS) -> None:
+    """Write the delivered text files of all five inputs as typed Parquet tables.
+
+    `source` has each table as `<name>.csv` or `<name>.txt`, a file or a folder
+    of files; `target` gets `<name>.parquet`.  Rows keep their order: each output
+    file holds a run of `file_rows` lines, so jobs that prefer the first of
+    several records choose as they would from the text.
+    """
+    for name, (schema, required) in schemas.TABLE_SCHEMAS.items():
+        found = [path for path in (f"{source.rstrip('/')}/{name}.{end}" for end in ("csv", "txt")) if exists(spark, path)]
+        if len(found) != 1:
+            raise FileNotFoundError(f"{source} needs one of {name}.csv and {name}.txt")
+        rows = read_table(spark, found[0], schema, required, with_order=True)
+        last = rows.agg(F.max("src_row")).first()[0] or 0
+        ordered = rows.repartitionById(last // file_rows + 1, F.floor(F.col("src_row") / file_rows).cast("int"))
+        ordered.sortWithinPartitions("src_row").drop(*FILE_ORDER).write.parquet(f"{target.rstrip('/')}/{name}.parquet")
