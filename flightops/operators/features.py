@@ -265,14 +265,15 @@ def _one_hot(value: Column, kept: list[str]) -> Column:
                        lambda i: F.when(pos == i, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
-def raw_feature_columns(split_rows: DataFrame) -> DataFrame:
-    """Base features before sanitizing, as named double columns."""
+def raw_feature_columns(split_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Base features before sanitizing, as named double columns; `keep` names columns that stay beside them."""
     cal = calendar_columns(F.col("timestamp"))
     cols = [cal[n].cast("double").alias(n) for n in CALENDAR_FEATURES]
     cols += [F.col(n).cast("double").alias(n) for n in ASSET_FEATURES]
     cols += [F.col("weather_severity_index").cast("double").alias("weather_severity_index")]
     cols += [F.col(n).cast("double").alias(n) for n in CAUSE_FLAGS]
-    return split_rows.select("event_id", "split", "is_cascade", "carrier", "event_type", "location", *cols)
+    return split_rows.select("event_id", "split", "is_cascade", "carrier", "event_type", "location", *cols,
+                             *[F.col(c).alias(f"kept_{c}") for c in keep])
 
 
 def sanitize(col: Column) -> Column:
@@ -310,10 +311,11 @@ def feature_quality(split_rows: DataFrame, vocab: Vocabulary) -> DataFrame:
         F.try_divide(F.col("missing_count") * 100.0, F.col("rows")).alias("missing_pct"))
 
 
-def uncapped_features(split_rows: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """(event_id, split, is_cascade, features) with sanitized values, uncapped."""
-    raw = raw_feature_columns(split_rows)
-    return raw.select("event_id", "split", "is_cascade", feature_values(raw, vocab, sanitize).alias("features"))
+def uncapped_features(split_rows: DataFrame, vocab: Vocabulary, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(event_id, split, is_cascade, *keep, features) with sanitized values, uncapped."""
+    raw = raw_feature_columns(split_rows, keep)
+    return raw.select("event_id", "split", "is_cascade", *[F.col(f"kept_{c}").alias(c) for c in keep],
+                      feature_values(raw, vocab, sanitize).alias("features"))
 
 
 def fit_caps(features: DataFrame, max_abs: list[float]) -> dict[int, float]:

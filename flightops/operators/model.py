@@ -116,12 +116,12 @@ def coefficient_table(model: LogisticRegressionModel, names: list[str], spark: S
     return spark.createDataFrame(rows, "feature string, coefficient double, abs_coefficient double")
 
 
-def score(model: LogisticRegressionModel, scaled: DataFrame) -> DataFrame:
-    """(event_id, split, y_true, y_proba, y_pred) for every row of `scaled`."""
-    vec = scaled.select("event_id", "split", "is_cascade", array_to_vector("features").alias("vec"))
+def score(model: LogisticRegressionModel, scaled: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(event_id, *keep, split, y_true, y_proba, y_pred) for every row of `scaled`."""
+    vec = scaled.select("event_id", *keep, "split", "is_cascade", array_to_vector("features").alias("vec"))
     out = model.setFeaturesCol("vec").transform(vec)
     proba = vector_to_array(F.col("probability")).getItem(1)
-    return out.select("event_id", "split", F.col("is_cascade").cast("int").alias("y_true"),
+    return out.select("event_id", *keep, "split", F.col("is_cascade").cast("int").alias("y_true"),
                       proba.alias("y_proba"), (proba > 0.5).cast("int").alias("y_pred"))
 
 

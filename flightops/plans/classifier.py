@@ -137,16 +137,23 @@ class CascadeModel:
         return path
 
 
-def score_telemetry(stages: Stages, path: str) -> DataFrame:
-    """Score every telemetry event with the model that `CascadeModel.save` stored under `path`.
+def score_with_saved(events: DataFrame, assets: DataFrame, weather: DataFrame, path: str,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score telemetry events, stored or streaming, with the model that `CascadeModel.save` stored under `path`.
 
     Levels, airports, caps, scaling and coefficients are the stored ones, so an
-    event's score depends on nothing but its own features.
+    event's score depends on nothing but its own features.  Returns event_id,
+    the columns named in `keep`, y_proba and y_pred.
     """
-    model, scaler, caps, meta = mdl.load_artifacts(stages.spark, path)
+    model, scaler, caps, meta = mdl.load_artifacts(events.sparkSession, path)
     vocabulary = feat.Vocabulary(meta["levels"], {code: str(code) for code in meta["airports"]})
-    events = feat.describe_events(stages.telemetry, stages.assets, stages.weather).withColumns(
+    described = feat.describe_events(events, assets, weather).withColumns(
         {"split": F.lit(None).cast("string"), "is_cascade": F.lit(None).cast("int")})
-    features = feat.apply_caps(feat.uncapped_features(events, vocabulary), caps)
+    features = feat.apply_caps(feat.uncapped_features(described, vocabulary, keep), caps)
     scaled = features.withColumn("features", scaler.apply(F.col("features")))
-    return mdl.score(model, scaled).select("event_id", "y_proba", "y_pred")
+    return mdl.score(model, scaled, keep).select("event_id", *keep, "y_proba", "y_pred")
+
+
+def score_telemetry(stages: Stages, path: str) -> DataFrame:
+    """Score every telemetry event with the model saved under `path`."""
+    return score_with_saved(stages.telemetry, stages.assets, stages.weather, path)

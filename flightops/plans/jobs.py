@@ -392,6 +392,18 @@ def stream_triggers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/sink").select(*propagation.TRIGGER_COLUMNS)
 
 
+def stream_cascade_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save a model, then score the late events of a telemetry stream with it (run, then resume)."""
+    base = scratch_path(spark, "cascade-scores")
+    tables = _telemetry_table(spark, folder, base)
+    stages = Stages.from_refreshed(spark, folder, tables)
+    CascadeModel(stages).save(f"{base}/model")
+    for _ in range(2):
+        _run(streams.start_cascade_scores(spark, f"{tables}/telemetry", stages.telemetry.schema, stages.assets,
+                                          stages.weather, f"{base}/model", f"{base}/sink", f"{base}/progress"))
+    return spark.read.parquet(f"{base}/sink")
+
+
 def stream_asset_state(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "state")
     tables = _telemetry_table(spark, folder, base)

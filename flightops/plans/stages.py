@@ -37,6 +37,15 @@ class Stages:
     def from_folder(cls, spark: SparkSession, folder: str, **params) -> "Stages":
         return cls(load_tables(spark, folder), **params)
 
+    @classmethod
+    def from_refreshed(cls, spark: SparkSession, folder: str, refreshed: str, **params) -> "Stages":
+        """Stages whose legs, assets, events, weather and telemetry are those that a refresh stored."""
+        stages = cls.from_folder(spark, folder, **params)
+        for name, table in (("clean", "clean_flights"), ("assets", "assets"), ("registered", "registered_flights"),
+                            ("events", "events"), ("weather", "weather"), ("telemetry", "telemetry")):
+            setattr(stages, name, spark.read.parquet(f"{refreshed}/{table}"))
+        return stages
+
     @property
     def spark(self) -> SparkSession:
         return self.tables.flight_records.sparkSession

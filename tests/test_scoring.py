@@ -1,12 +1,27 @@
+from flightops.operators.propagation import delay_triggers
 from flightops.plans.classifier import CascadeModel, score_telemetry
 from flightops.plans.stages import Stages
+from flightops.session import scratch_path
+from flightops.streaming.jobs import start_cascade_scores
 
 
-def test_saved_model_scores_raw_events_as_before(spark, tiny, tmp_path):
+def test_saved_model_scores_raw_and_streamed_events_as_before(spark, tiny, tmp_path):
     model = CascadeModel(Stages.from_folder(spark, tiny), top_locations=20)
     model.save(str(tmp_path))
-    again = score_telemetry(model.stages, str(tmp_path))
+    stages = model.stages
+    again = score_telemetry(stages, str(tmp_path))
     both = model.scored.select("event_id", "y_proba", "y_pred").join(
         again.toDF("event_id", "proba", "pred"), "event_id", "left")
     assert both.where("not (abs(y_proba - proba) < 1e-12 and y_pred = pred) or proba is null").count() == 0
-    assert again.count() == model.stages.telemetry.count() > model.scored.count() > 0
+    assert again.count() == stages.telemetry.count() > model.scored.count() > 0
+
+    # Events arrive in two lots, in any order; the stream stops between them.
+    base = scratch_path(spark, "score-stream")
+    for lot in (0, 1):
+        stages.telemetry.where(f"pmod(hash(event_id), 2) = {lot}").repartition(3).write.mode("append").parquet(f"{base}/in")
+        start_cascade_scores(spark, f"{base}/in", stages.telemetry.schema, stages.assets, stages.weather,
+                             str(tmp_path), f"{base}/out", f"{base}/progress").awaitTermination()
+    streamed = spark.read.parquet(f"{base}/out")
+    expected = delay_triggers(stages.telemetry).select("event_id", "asset_id", "timestamp", "trigger_delay").join(
+        again, "event_id").select(*streamed.columns)
+    assert expected.count() > 0 == expected.exceptAll(streamed).count() == streamed.exceptAll(expected).count()
