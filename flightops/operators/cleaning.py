@@ -15,7 +15,9 @@ shuffle by tail: both are window scans over the same partitioning and order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from flightops.functions import times
@@ -128,7 +130,39 @@ def with_utc_times(df: DataFrame, zones: DataFrame) -> DataFrame:
             .drop("__otz", "__dtz"))
 
 
-def converted_legs(records: DataFrame, lookup: DataFrame, by_tail: bool = False) -> DataFrame:
+class StepCounts:
+    """Counts that the cleaning steps take of the rows passing through them.
+
+    They are complete once the cleaned legs are written, and cost no scan of
+    their own.  Tasks that are redone after the loss of an executor count twice;
+    `complete` tells whether that happened.
+    """
+
+    def __init__(self):
+        self.steps: list[Observation] = []
+
+    def take(self, df: DataFrame, **counts: Column) -> DataFrame:
+        self.steps.append(Observation())
+        return df.observe(self.steps[-1], *[value.alias(name) for name, value in counts.items()])
+
+    def complete(self, records: DataFrame) -> bool:
+        """Whether each of `records` was counted just once; Parquet files know their number of rows."""
+        return bool(self.steps) and self.steps[0].get["raw_rows"] == records.count()
+
+    def funnel(self, lookup: DataFrame) -> DataFrame:
+        """The table of `cleaning_funnel`."""
+        counted = {name: value for step in self.steps for name, value in step.get.items()}
+        used = {code for side in ("origins", "destinations") for code in counted.pop(side)}
+        zones = airport_timezones(lookup)
+        spark = lookup.sparkSession
+        codes = spark.createDataFrame([(code,) for code in used], "Code long")
+        excluded = codes.join(zones.where("is_us"), "Code", "left_anti").agg(F.count("*").alias("excluded_airports"))
+        rows = spark.createDataFrame(list(counted.items()), "metric string, value long")
+        return rows.unionByName(_long(_airport_counts(zones))).unionByName(_long(excluded))
+
+
+def converted_legs(records: DataFrame, lookup: DataFrame, by_tail: bool = False,
+                   counts: StepCounts | None = None) -> DataFrame:
     """Domestic, operated records with normalized tail, local and UTC times.
 
     No duplicate or overlap removal: one output row per qualifying record.
@@ -142,13 +176,22 @@ def converted_legs(records: DataFrame, lookup: DataFrame, by_tail: bool = False)
     """
     zones = _us_codes(lookup)
     codes = zones.select("Code")
-    df = (records.where(operated_condition())
-          .join(codes.withColumnRenamed("Code", "ORIGIN_AIRPORT_ID"), "ORIGIN_AIRPORT_ID", "left_semi")
-          .join(codes.withColumnRenamed("Code", "DEST_AIRPORT_ID"), "DEST_AIRPORT_ID", "left_semi")
-          .withColumn("TAIL_NUM", normalize_tail(F.col("TAIL_NUM"))))
+    rows = F.count(F.lit(1))
+    if counts:
+        records = counts.take(records, raw_rows=rows, origins=F.collect_set("ORIGIN_AIRPORT_ID"),
+                              destinations=F.collect_set("DEST_AIRPORT_ID"))
+    df = (records.join(codes.withColumnRenamed("Code", "ORIGIN_AIRPORT_ID"), "ORIGIN_AIRPORT_ID", "left_semi")
+          .join(codes.withColumnRenamed("Code", "DEST_AIRPORT_ID"), "DEST_AIRPORT_ID", "left_semi"))
+    if counts:
+        df = counts.take(df, after_domestic=rows)
+    df = df.where(operated_condition()).withColumn("TAIL_NUM", normalize_tail(F.col("TAIL_NUM")))
     if by_tail:
         df = df.repartition("TAIL_NUM")
-    return with_utc_times(with_local_times(df), zones)
+    df = with_local_times(df)
+    if counts:
+        df = counts.take(df, after_operated=rows, scheduled_midnight_crossings=F.count_if("scheduled_crossing"),
+                         actual_midnight_crossings=F.count_if("actual_crossing"))
+    return with_utc_times(df, zones)
 
 
 def with_delays(df: DataFrame) -> DataFrame:
@@ -210,13 +253,18 @@ def remove_overlaps(records: DataFrame, lookup: DataFrame) -> DataFrame:
     return legs.where(~F.col("__overlap")).select(*DEDUPED_COLUMNS)
 
 
-def clean_flights(records: DataFrame, lookup: DataFrame, keep_order: bool = False) -> DataFrame:
+def clean_flights(records: DataFrame, lookup: DataFrame, keep_order: bool = False,
+                  counts: StepCounts | None = None) -> DataFrame:
     """Deduplicated, overlap-free domestic legs with UTC times and delays.
 
     `records` must carry the file-order columns (see `read_table`).  With
-    `keep_order` they stay in the output for later incremental merges.
+    `keep_order` they stay in the output for later incremental merges.  `counts`
+    notes how many rows each step leaves.
     """
-    legs = mark_overlaps(mark_duplicates(converted_legs(records, lookup, by_tail=True)).where(~F.col("__dup")))
+    legs = converted_legs(records, lookup, by_tail=True, counts=counts)
+    legs = mark_overlaps(mark_duplicates(legs).where(~F.col("__dup")))
+    if counts:
+        legs = counts.take(legs, after_dedupe=F.count(F.lit(1)), after_overlap=F.count_if(~F.col("__overlap")))
     legs = with_delays(legs.where(~F.col("__overlap")))
     return legs.select(*CLEAN_COLUMNS, *(FILE_ORDER if keep_order else []))
 
@@ -241,6 +289,16 @@ def cleaning_summary(clean: DataFrame) -> DataFrame:
     )
 
 
+def _airport_counts(zones: DataFrame) -> DataFrame:
+    return zones.agg(F.count_if("is_us").alias("us_airports"), F.count(F.lit(1)).alias("lookup_airports"),
+                     F.count_if(F.col("is_us") & F.col("tz").isNull()).alias("zoneless_us_airports"))
+
+
+def _long(row: DataFrame) -> DataFrame:
+    """One row of counts as (metric, value) rows."""
+    return row.select(*[F.col(c).cast("long").alias(c) for c in row.columns]).unpivot([], row.columns, "metric", "value")
+
+
 def cleaning_funnel(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Rows kept per cleaning step, midnight crossings and airport counts.
 
@@ -269,23 +327,13 @@ def cleaning_funnel(records: DataFrame, lookup: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("after_dedupe"),
         F.count_if(~F.col("__overlap")).alias("after_overlap"),
     )
-    airport_counts = zones.agg(
-        F.count_if("is_us").alias("us_airports"),
-        F.count(F.lit(1)).alias("lookup_airports"),
-        F.count_if(F.col("is_us") & F.col("tz").isNull()).alias("zoneless_us_airports"),
-    )
     used = (records.select(F.col("ORIGIN_AIRPORT_ID").alias("Code"))
             .union(records.select(F.col("DEST_AIRPORT_ID").alias("Code")))
             .where(F.col("Code").isNotNull()).distinct())
     excluded = used.join(us.select("Code"), "Code", "left_anti").agg(
         F.count(F.lit(1)).alias("excluded_airports"))
-    parts = [record_counts, crossing_counts, leg_counts, airport_counts, excluded]
-    long_rows = None
-    for part in parts:
-        rows = part.select(*[F.col(c).cast("long").alias(c) for c in part.columns]).unpivot(
-            [], part.columns, "metric", "value")
-        long_rows = rows if long_rows is None else long_rows.unionByName(rows)
-    return long_rows
+    parts = [record_counts, crossing_counts, leg_counts, _airport_counts(zones), excluded]
+    return reduce(DataFrame.unionByName, map(_long, parts))
 
 
 def busiest_airports(clean: DataFrame, top: int = 10) -> DataFrame:

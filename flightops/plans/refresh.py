@@ -20,7 +20,7 @@ from flightops.sources.sinks import write_table
 from flightops.sources.tables import exists, load_tables
 
 STAGE_ORDER = [
-    "clean_flights", "assets", "registered_flights", "events", "dependencies", "weather",
+    "clean_flights", "cleaning_funnel", "assets", "registered_flights", "events", "dependencies", "weather",
     "telemetry", "leg_durations", "predictions", "ripple_summary", "worst_triggers", "top_multipliers",
 ]
 
@@ -58,8 +58,17 @@ def refresh_operational_tables(spark: SparkSession, raw_folder: str, out_folder:
             status.append((name, "written"))
         stored[name] = spark.read.parquet(path)
 
+    counts = cleaning.StepCounts()
+
+    def funnel() -> DataFrame:
+        """What the cleaning counted, or a count of its own after a restart or a lost executor."""
+        if counts.complete(raw.flight_records):
+            return counts.funnel(raw.airport_lookup)
+        return cleaning.cleaning_funnel(raw.flight_records, raw.airport_lookup)
+
     builders: dict[str, Callable[[], DataFrame]] = {
-        "clean_flights": lambda: cleaning.clean_flights(raw.flight_records, raw.airport_lookup),
+        "clean_flights": lambda: cleaning.clean_flights(raw.flight_records, raw.airport_lookup, counts=counts),
+        "cleaning_funnel": funnel,
         "assets": lambda: assets_ops.build_assets(stored["clean_flights"], raw.aircraft_registry,
                                                   raw.aircraft_types),
         "registered_flights": lambda: assets_ops.registered_flights(stored["clean_flights"], stored["assets"]),
