@@ -256,13 +256,18 @@ def _bucket_column(vocab: Vocabulary) -> Column:
     return F.coalesce(F.element_at(mapping, F.col("location")), F.lit("OTHER"))
 
 
-def _one_hot(value: Column, kept: list[str]) -> Column:
+def _one_hot(value: Column, kept: list[str], off: list[float], on: list[float]) -> Column:
+    """One number per kept level: that of `on` at the level of `value`, those of `off` elsewhere.
+
+    The array is cut from constants, which costs the same however many levels there are.
+    """
     if not kept:
         return F.array().cast("array<double>")
-    index = F.create_map(*[x for i, lv in enumerate(kept) for x in (F.lit(lv), F.lit(i))])
-    pos = F.element_at(index, value)
-    return F.transform(F.sequence(F.lit(0), F.lit(len(kept) - 1)),
-                       lambda i: F.when(pos == i, F.lit(1.0)).otherwise(F.lit(0.0)))
+    place = F.element_at(F.create_map(*[x for i, lv in enumerate(kept) for x in (F.lit(lv), F.lit(i))]), value)
+    rest = F.lit(off)
+    hot = F.concat(F.slice(rest, F.lit(1), place), F.array(F.get(F.lit(on), place)),
+                   F.slice(rest, place + 2, F.lit(len(kept))))
+    return F.when(place.isNull(), rest).otherwise(hot)
 
 
 def raw_feature_columns(split_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -277,17 +282,33 @@ def raw_feature_columns(split_rows: DataFrame, keep: tuple[str, ...] = ()) -> Da
 
 
 def sanitize(col: Column) -> Column:
-    """Null, NaN and infinities become 0."""
-    bad = col.isNull() | F.isnan(col) | (F.abs(col) == F.lit(float("inf")))
-    return F.when(bad, F.lit(0.0)).otherwise(col)
+    """Null, NaN and infinities become 0 (NaN counts as larger than infinity)."""
+    return F.when(F.abs(col) < float("inf"), col).otherwise(0.0)
+
 
+def feature_values(raw: DataFrame, vocab: Vocabulary, clean: Callable[[Column], Column],
+                   caps: dict[int, float] | None = None, mean: list[float] | None = None,
+                   scale: list[float] | None = None) -> Column:
+    """All features of a row of `raw_feature_columns`, base ones passed through `clean`.
+
+    Values above their cap are cut; with `mean` and `scale` all are standardized.
+    """
+    size = len(vocab.feature_names())
+    mean, scale = mean or [0.0] * size, scale or [1.0] * size
 
-def feature_values(raw: DataFrame, vocab: Vocabulary, clean: Callable[[Column], Column]) -> Column:
-    """All features of a row of `raw_feature_columns`, base ones passed through `clean`."""
-    return F.concat(F.array(*[clean(raw[n]) for n in BASE_FEATURES]),
-                    _one_hot(F.col("carrier"), vocab.kept("carrier")),
-                    _one_hot(_bucket_column(vocab), vocab.kept("airport")),
-                    _one_hot(F.col("event_type"), vocab.kept("event_type")))
+    def base(i: int, name: str) -> Column:
+        value = clean(raw[name])
+        if caps and i in caps:
+            value = F.least(value, F.lit(caps[i]))
+        return value if (mean[i], scale[i]) == (0.0, 1.0) else (value - mean[i]) / scale[i]
+
+    parts, at = [F.array(*[base(i, name) for i, name in enumerate(BASE_FEATURES)])], len(BASE_FEATURES)
+    for variable, value in (("carrier", F.col("carrier")), ("airport", _bucket_column(vocab)), ("event_type", F.col("event_type"))):
+        kept = vocab.kept(variable)
+        own = list(zip(mean[at:at + len(kept)], scale[at:at + len(kept)]))
+        parts.append(_one_hot(value, kept, [(0.0 - m) / s for m, s in own], [(1.0 - m) / s for m, s in own]))
+        at += len(kept)
+    return F.concat(*parts)
 
 
 def feature_quality(split_rows: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -311,11 +332,18 @@ def feature_quality(split_rows: DataFrame, vocab: Vocabulary) -> DataFrame:
         F.try_divide(F.col("missing_count") * 100.0, F.col("rows")).alias("missing_pct"))
 
 
-def uncapped_features(split_rows: DataFrame, vocab: Vocabulary, keep: tuple[str, ...] = ()) -> DataFrame:
-    """(event_id, split, is_cascade, *keep, features) with sanitized values, uncapped."""
+def uncapped_features(split_rows: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """(event_id, split, is_cascade, features) with sanitized values, uncapped."""
+    raw = raw_feature_columns(split_rows)
+    return raw.select("event_id", "split", "is_cascade", feature_values(raw, vocab, sanitize).alias("features"))
+
+
+def scaled_features(split_rows: DataFrame, vocab: Vocabulary, caps: dict[int, float], mean: list[float],
+                    scale: list[float], keep: tuple[str, ...] = ()) -> DataFrame:
+    """(event_id, split, is_cascade, *keep, features) with sanitized, capped and standardized values."""
     raw = raw_feature_columns(split_rows, keep)
     return raw.select("event_id", "split", "is_cascade", *[F.col(f"kept_{c}").alias(c) for c in keep],
-                      feature_values(raw, vocab, sanitize).alias("features"))
+                      feature_values(raw, vocab, sanitize, caps, mean, scale).alias("features"))
 
 
 def fit_caps(features: DataFrame, max_abs: list[float]) -> dict[int, float]:

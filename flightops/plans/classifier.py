@@ -78,7 +78,7 @@ class CascadeModel:
 
     @cached_property
     def scaled(self) -> DataFrame:
-        return self.feature_matrix.withColumn("features", self.scaler.apply(F.col("features")))
+        return feat.scaled_features(self.split_rows, self.vocabulary, self.caps, self.scaler.mean, self.scaler.scale)
 
     @cached_property
     def model(self):
@@ -149,8 +149,7 @@ def score_with_saved(events: DataFrame, assets: DataFrame, weather: DataFrame, p
     vocabulary = feat.Vocabulary(meta["levels"], {code: str(code) for code in meta["airports"]})
     described = feat.describe_events(events, assets, weather).withColumns(
         {"split": F.lit(None).cast("string"), "is_cascade": F.lit(None).cast("int")})
-    features = feat.apply_caps(feat.uncapped_features(described, vocabulary, keep), caps)
-    scaled = features.withColumn("features", scaler.apply(F.col("features")))
+    scaled = feat.scaled_features(described, vocabulary, caps, scaler.mean, scaler.scale, keep)
     return mdl.score(model, scaled, keep).select("event_id", *keep, "y_proba", "y_pred")
 
 

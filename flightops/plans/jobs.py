@@ -89,7 +89,7 @@ def normalize_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_assets(spark: SparkSession, folder: str) -> DataFrame:
-    return Stages.from_folder(spark, folder).assets
+    return Stages.from_folder(spark, folder, materialize_stages=False).assets
 
 
 def registered_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,8 @@ def registered_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_events(spark: SparkSession, folder: str) -> DataFrame:
-    return Stages.from_folder(spark, folder).events
+    # The events are the result, so unlike the legs they are not stored for further readers.
+    return event_ops.build_events(Stages.from_folder(spark, folder).registered)
 
 
 def build_dependencies(spark: SparkSession, folder: str) -> DataFrame:
