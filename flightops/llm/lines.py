@@ -189,7 +189,7 @@ def deduplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             owners.append(np.tile(lines.keys[at].astype(np.uint32), 2 * PARTS))
         return pa.concat_tables([
             lookup.questions(block_no, np.concatenate(whole), np.concatenate(ranks), buckets),
-            lookup.questions(block_no, np.concatenate(parts), np.concatenate(owners), buckets, buckets, True)])
+            lookup.questions(block_no, np.concatenate(parts), np.concatenate(owners), buckets, buckets, both_ends=True)])
 
     def answer(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
         return (lookup.earlier if key[0].as_py() < buckets else lookup.varied)(asked)

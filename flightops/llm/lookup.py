@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 8 << 20
 ASK = "bucket int, block int, keys binary, ranks binary"
 ANSWER = "block int, keys binary"
+TOTAL = "block int, keys binary, totals binary"
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -44,29 +45,36 @@ def ranks_of(ids: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(ids.fill_null(NO_RANK).combine_chunks()).astype(np.int64)
 
 
+def by_range(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that sorted `keys` fall into, and where the keys of each begin."""
+    width = np.uint64((1 << 64) // buckets + 1) if buckets > 1 else np.uint64(0)
+    of_key = keys // width if width else np.zeros(len(keys), np.uint64)
+    starts = np.flatnonzero(np.r_[True, of_key[1:] != of_key[:-1]]) if len(keys) else np.empty(0, int)
+    return of_key[starts].astype(np.int64), starts
+
+
 def questions(block: int, keys: np.ndarray, ranks: np.ndarray, buckets: int,
-              first_bucket: int = 0, every_rank: bool = False) -> pa.Table:
+              first_bucket: int = 0, both_ends: bool = False) -> pa.Table:
     """Rows that ask for `keys`.
 
-    Of equal keys the lowest rank stands for the block, or each different one
-    with `every_rank`.  `first_bucket` keeps questions of another kind apart.
+    Of equal keys the lowest rank stands for the block, or the lowest and the
+    highest with `both_ends`.  `first_bucket` keeps questions of another kind apart.
     """
     order = np.lexsort((ranks, keys))
     keys, ranks = keys[order], ranks[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    if every_rank:
-        new[1:] |= ranks[1:] != ranks[:-1]
-    keys, ranks = keys[new], ranks[new]
-    width = (1 << 64) // buckets + 1
-    cuts = np.searchsorted(keys, np.array([i * width for i in range(1, buckets)], np.uint64))
-    rows = [(first_bucket + i, k.tobytes(), r.tobytes())
-            for i, (k, r) in enumerate(zip(np.split(keys, cuts), np.split(ranks, cuts))) if len(k)]
+    sent = np.ones(len(keys), bool)
+    sent[1:] = keys[1:] != keys[:-1]
+    if both_ends:
+        first = np.flatnonzero(sent)
+        last = np.r_[first[1:], len(keys)][:len(first)] - 1
+        sent[last[ranks[last] != ranks[first]]] = True
+    keys, ranks = keys[sent], ranks[sent]
+    names, starts = by_range(keys, buckets)
     return pa.table({
-        "bucket": pa.array([r[0] for r in rows], pa.int32()),
-        "block": pa.array([block] * len(rows), pa.int32()),
-        "keys": pa.array([r[1] for r in rows], pa.binary()),
-        "ranks": pa.array([r[2] for r in rows], pa.binary()),
+        "bucket": pa.array(names + first_bucket, pa.int32()),
+        "block": pa.array([block] * len(names), pa.int32()),
+        "keys": pa.array([k.tobytes() for k in np.split(keys, starts[1:])] if len(names) else [], pa.binary()),
+        "ranks": pa.array([r.tobytes() for r in np.split(ranks, starts[1:])] if len(names) else [], pa.binary()),
     })
 
 
@@ -117,6 +125,21 @@ def earlier(asked: pa.Table) -> pa.Table:
     return _answers(blocks[hit], keys[hit])
 
 
+def summed(asked: pa.Table) -> pa.Table:
+    """Answers for one bucket: the sum of each key's 32-bit ranks over all blocks, where above 1."""
+    keys, counts, blocks = _gather(asked, np.uint32)
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, int)
+    sums = np.add.reduceat(counts, starts, dtype=np.int64) if len(keys) else counts.astype(np.int64)
+    totals = np.repeat(sums, np.diff(np.r_[starts, len(keys)]))
+    order = np.argsort(blocks, kind="stable")
+    order = order[totals[order] > 1]
+    names, at = np.unique(blocks[order], return_index=True)
+    return pa.table({
+        "block": pa.array(names, pa.int32()),
+        **{name: pa.array([v.tobytes() for v in np.split(values[order], at[1:])] if len(names) else [], pa.binary())
+           for name, values in (("keys", keys), ("totals", totals))}})
+
+
 def shared_elsewhere(asked: DataFrame) -> DataFrame:
     """For each block, its keys that some other block has as well."""
     return asked.groupBy("bucket").applyInArrow(shared, ANSWER)
