@@ -26,6 +26,14 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     return links.where("a <> b").distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has only that one, which has none itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return nodes.where("below > 1 or below = 1 and above = 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` (the least node it reaches) of every node with an edge.
 
@@ -34,12 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chains.  Edges from a node to itself and repeated edges change nothing.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = stored(edges, "edges"), None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
-            break
-        before = now
+    edges = stored(edges, "edges")
+    while not _are_stars(edges):
         edges = stored(_stars(_stars(edges, True), False), "edges")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
