@@ -305,6 +305,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 .join(searched.select(F.col("id").alias("b"), F.col("signature").alias("other")), "b")
                 .mapInArrow(_pruner(percent / 100, miss), PAIRS))
 
+    def texts_of(ids: DataFrame) -> DataFrame:
+        # The ids are written first: Spark then knows their size, and sends a short list to the texts.
+        return stored(texts.join(stored(ids.distinct(), "asked"), "id", "left_semi"), "compared")
+
     def verified(pairs: DataFrame, text_of: DataFrame) -> DataFrame:
         compared = (pairs.join(text_of.select(F.col("id").alias("a"), "text"), "a")
                     .join(text_of.select(F.col("id").alias("b"), F.col("text").alias("other")), "b"))
@@ -316,8 +320,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         searched.mapInArrow(_dealer(buckets), DEALT).groupBy("bucket").applyInArrow(_link_bucket, PAIRS))
     near = stored(likely(near.distinct()).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "likely")
     # Texts are large, so those of the documents in question are picked once, then joined to both sides.
-    needed = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    found = connected_components(verified(near, stored(texts.join(needed, "id", "left_semi"), "compared")))
+    found = connected_components(verified(near, texts_of(near.select(F.explode(F.array("a", "b")).alias("id")))))
 
     def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
         return rows.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
@@ -326,7 +329,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     blocks = n_searched * HASHES // lookup.BLOCK_BYTES + 1
     members = with_component(searched, found).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     crossing = stored(crossing_bands(members.select("block", "id", "component", "signature"), blocks), "crossing")
-    text_of = stored(texts.join(crossing.select("id").distinct(), "id", "left_semi"), "compared")
+    text_of = texts_of(crossing.select("id"))
     rare = stored(rarest_shingles(*lookup.in_blocks(text_of, "id", "text"), size, percent), "rare")
     central = verified(stored(likely(to_most_central(crossing, rare)), "likely"), text_of)
     found = connected_components(found.toDF("a", "b").union(central))
