@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from flightops.llm.stage import stored
 
 KEY = ["conv_id", "call_id"]
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
+TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
+         "null": type(None)}
+#: Limits of a JSON schema: their name, what they measure, and whether a value holds them.
+LIMITS = [
+    ("minimum", (int, float), lambda x, limit: x >= limit), ("maximum", (int, float), lambda x, limit: x <= limit),
+    ("exclusiveMinimum", (int, float), lambda x, limit: x > limit),
+    ("exclusiveMaximum", (int, float), lambda x, limit: x < limit),
+    ("minLength", str, lambda x, limit: len(x) >= limit), ("maxLength", str, lambda x, limit: len(x) <= limit),
+    ("minItems", list, lambda x, limit: len(x) >= limit), ("maxItems", list, lambda x, limit: len(x) <= limit),
+]
 
 
 def call_depths(calls: DataFrame) -> DataFrame:
@@ -41,21 +50,55 @@ def call_depths(calls: DataFrame) -> DataFrame:
     return table.select(*KEY, F.when(F.col("above").isNull(), F.col("depth")).alias("depth"))
 
 
+def _is(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
+def faults(value: object, schema: dict, name: str) -> list[str]:
+    """What is wrong with a value, and all values in it, under a JSON schema.
+
+    Looks at type (one or several), enum, limits, items, required and
+    properties.  Names that `properties` does not list are faults unless
+    additionalProperties allows them.
+    """
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return [f"{name} is no {' or '.join(kinds)}"]
+    found = []
+    if "enum" in schema and not any(
+            value == known and isinstance(value, bool) == isinstance(known, bool) for known in schema["enum"]):
+        found.append(f"{name} is none of the allowed values")
+    found += [f"{name} breaks {limit} {schema[limit]}" for limit, kind, holds in LIMITS
+              if limit in schema and isinstance(value, kind) and not isinstance(value, bool)
+              and not holds(value, schema[limit])]
+    if isinstance(value, list) and "items" in schema:
+        for i, item in enumerate(value):
+            found += faults(item, schema["items"], f"{name}[{i}]")
+    if isinstance(value, dict):
+        inside = f"{name}." if name else ""
+        properties = schema.get("properties", {})
+        others = schema.get("additionalProperties", "properties" not in schema)
+        found += [f"{inside}{part} is missing" for part in schema.get("required", []) if part not in value]
+        for part, item in sorted(value.items()):
+            if part in properties:
+                found += faults(item, properties[part], inside + part)
+            elif others is False:
+                found.append(f"{inside}{part} is unknown")
+            elif isinstance(others, dict):
+                found += faults(item, others, inside + part)
+    return found
+
+
 def problems_of(arguments: object, schema: dict | None) -> list[str]:
-    """What is wrong with a call's arguments under a JSON schema's properties and required names."""
+    """What is wrong with a call's arguments under its tool's JSON schema."""
     if schema is None:
         return ["unknown tool"]
     if not isinstance(arguments, dict):
         return ["arguments are no object"]
-    properties = schema.get("properties", {})
-    found = [f"{name} is missing" for name in schema.get("required", []) if name not in arguments]
-    for name, value in sorted(arguments.items()):
-        kind = properties.get(name, {}).get("type")
-        if name not in properties:
-            found.append(f"{name} is unknown")
-        elif kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
-            found.append(f"{name} is no {kind}")
-    return found
+    return faults(arguments, {"properties": {}} | schema, "")
 
 
 def canonical(value: object) -> str:
@@ -93,7 +136,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                 name = None if pd.isna(row.name) else row.name
                 try:
                     arguments = json.loads(row.arguments)
-                except (TypeError, ValueError):
+                except (TypeError, ValueError, RecursionError):
                     arguments = None
                 found = problems_of(arguments, schemas.get(name))
                 found += [text for text, holds in (("call id is not unique", row.ambiguous),

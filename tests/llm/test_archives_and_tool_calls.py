@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from flightops.llm.tool_calls import link_tool_calls
+from flightops.llm.tool_calls import link_tool_calls, problems_of
 from flightops.llm.warc import normalise_archives, read_records, write_archives
 from flightops.session import scratch_path
 
@@ -42,3 +42,21 @@ def test_calls_are_linked_checked_and_ordered(spark):
     assert rows[1, "c0"]["json"] == '{"arguments":{"a":1,"b":2},"id":"c0","name":"add","result":"3"}'
     assert rows[2, "x"]["problems"] == ["b is missing", "a is no integer", "calls need each other"]
     assert rows[2, "y"]["problems"][0] == "unknown tool" and json.loads(rows[2, "y"]["json"])["arguments"] is None
+
+
+def test_arguments_are_checked_at_every_level():
+    schema = {"type": "object", "required": ["to"], "properties": {
+        "to": {"type": "array", "minItems": 1, "items": {"type": "string", "maxLength": 3}},
+        "note": {"type": ["string", "null"]}, "nothing": {"type": "null"}, "level": {"enum": [1, "high"]},
+        "size": {"type": "integer", "minimum": 2},
+        "place": {"type": "object", "properties": {"row": {"type": "integer"}}, "required": ["row"]}, "any": {}}}
+    assert problems_of({"to": ["a"], "note": None, "nothing": None, "level": "high", "size": 2.0,
+                        "place": {"row": 1}, "any": {"x": [1]}}, schema) == []
+    assert problems_of({"to": [], "note": 1, "nothing": 0, "level": True, "size": 1, "place": {"column": 1},
+                        "more": 1}, schema) == [
+        "level is none of the allowed values", "more is unknown", "note is no string or null", "nothing is no null",
+        "place.row is missing", "place.column is unknown", "size breaks minimum 2", "to breaks minItems 1"]
+    assert problems_of({"to": ["long", 1]}, schema) == ["to[0] breaks maxLength 3", "to[1] is no string"]
+    assert problems_of({"x": 1}, {}) == ["x is unknown"]
+    assert problems_of({"x": 1}, {"additionalProperties": {}}) == []
+    assert problems_of({"x": 1}, {"additionalProperties": {"type": "string"}}) == ["x is no string"]
