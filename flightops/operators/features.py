@@ -20,6 +20,7 @@ from flightops.functions.calendar import calendar_columns
 from flightops.functions.durations import seconds_to_hours
 from flightops.operators.joins import asof_join
 from flightops.operators.propagation import event_location
+from flightops.operators.quantiles import exact_quantile
 
 LABEL_TOLERANCE_SECONDS = 5 * 60
 WEATHER_TOLERANCE_SECONDS = 60 * 60
@@ -352,13 +353,9 @@ def fit_caps(features: DataFrame, max_abs: list[float]) -> dict[int, float]:
     `max_abs` comes from the train statistics pass; the exact percentile
     runs only for the (normally absent) offending features.
     """
-    big = [i for i, m in enumerate(max_abs) if m is not None and m > CAP_TRIGGER]
-    if not big:
-        return {}
     train = features.where(F.col("split") == "train")
-    q = train.agg(*[F.percentile(F.get(F.col("features"), i), F.lit(CAP_QUANTILE)).alias(f"q{i}")
-                    for i in big]).first()
-    return {i: float(q[f"q{i}"]) for i in big}
+    return {i: exact_quantile(train.select(F.get("features", F.lit(i)).alias("value")), "value", CAP_QUANTILE)
+            for i, most in enumerate(max_abs) if most is not None and most > CAP_TRIGGER}
 
 
 def apply_caps(features: DataFrame, caps: dict[int, float]) -> DataFrame:
