@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from flightops.functions.durations import coerce_numeric, duration_text_to_hours, seconds_to_hours
 from flightops.plans import jobs
 from flightops.sources import list_from_text, list_to_text, read_table
+from flightops.sources.tables import load_tables
 from flightops import schemas
 
 
@@ -59,3 +60,15 @@ def test_class_balance_lists_every_split(spark):
     df = spark.createDataFrame([("e1", 1, "train"), ("e2", 0, "train")], "event_id string, is_cascade int, split string")
     got = {r["split"]: (r["rows"], r["cascade_pct"]) for r in features.class_balance(df).collect()}
     assert got == {"all": (2, 50.0), "train": (2, 50.0), "validation": (0, None), "test": (0, None)}
+
+
+def test_loading_limits_generated_methods_to_what_the_jvm_compiles(spark, tiny):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key)
+    try:
+        for own, kept in (("65535", "8000"), ("4000", "4000")):
+            spark.conf.set(key, own)
+            load_tables(spark, tiny)
+            assert spark.conf.get(key) == kept
+    finally:
+        spark.conf.set(key, before)
