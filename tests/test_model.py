@@ -1,6 +1,7 @@
 import math
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from flightops.operators import model as mdl
@@ -43,3 +44,11 @@ def test_fit_reaches_stated_optimum_and_reloads(spark, tmp_path):
     row = scaled.where("event_id = 'e1'").first()
     margin = float(model.intercept) + sum(c * x for c, x in zip(coefs, row["features"]))
     assert abs(scores["e1"] - 1 / (1 + math.exp(-margin))) < 1e-9
+
+
+def test_model_scores_in_a_session_that_observed_a_table(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get == {"n": 3}
+    df = spark.createDataFrame(_rows(60), "event_id string, split string, is_cascade int, features array<double>")
+    assert mdl.score(mdl.fit_classifier(df), df).where("y_proba between 0 and 1").count() == 60
