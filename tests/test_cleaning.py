@@ -1,8 +1,11 @@
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from flightops.operators import cleaning
+from flightops.plans.jobs import clean_flights
+from flightops.session import METHOD_LIMIT
 from tests.helpers import leg, lookup, records
 
 NY_AIRPORTS = [(1, "New York, NY: A"), (2, "Boston, MA: B"), (3, "Chicago, IL: C"), (4, "San Juan, PR: D")]
@@ -58,3 +61,13 @@ def test_funnel_counts(spark):
     assert got["raw_rows"] == 4 and got["after_domestic"] == 3 and got["after_operated"] == 2
     assert got["after_dedupe"] == 1 and got["after_overlap"] == 1
     assert got["us_airports"] == 3 and got["lookup_airports"] == 4 and got["excluded_airports"] == 1
+
+
+def test_generated_code_is_short_enough_to_be_compiled(spark, tiny, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans have no code before they run
+    try:
+        clean_flights(spark, tiny).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= METHOD_LIMIT

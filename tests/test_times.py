@@ -49,3 +49,19 @@ def test_result_does_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == int(dt.datetime(2024, 7, 1, 13, 0, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_offsets_of_days_give_the_instants_of_single_conversions(spark):
+    zones = ["America/New_York", "America/Phoenix", "Pacific/Honolulu"]
+    quarters = spark.range(24 * 4 * 366).select(
+        F.expr("timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, id * 15)").alias("l"),
+        F.explode(F.array(*[F.lit(z) for z in zones])).alias("tz"), (F.col("id") % 4).cast("int").alias("back"))
+    # A flight's times lie up to a day or more after its date; some here lie outside the days that an offset holds for.
+    days = quarters.withColumn("day", F.unix_date(F.to_date("l")) - F.col("back"))
+    offsets = times.steady_offsets(spark, zones)
+    both = days.join(F.broadcast(offsets), ["tz", "day"], "left").select(
+        "offset", times.local_to_utc(F.col("l"), F.col("tz")).alias("single"),
+        times.wall_to_utc(times.wall_seconds(F.col("l")), F.col("tz"), F.col("day"), F.col("offset")).alias("found"))
+    assert both.where("not (single <=> found)").count() == 0
+    missing = both.where("single is null").count()
+    assert missing == 4 + 4 and both.where("offset is null").count() < 0.03 * both.count()
