@@ -27,6 +27,12 @@ def test_split_follows_hash_order(spark):
     assert [got[e] for _, e in order[6:12]] == ["validation"] * 6
 
 
+def test_split_moves_no_rows(spark, capsys):
+    rows = spark.range(500).selectExpr("concat('e', id) as event_id", "cast(id % 2 as int) as is_cascade", "id as other")
+    features.stratified_split(rows).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_caps_clip_only_extreme_features(spark):
     from flightops.operators import model as mdl
     rows = [(f"e{i}", "train", 0, [float(i), 1e12 if i == 99 else float(i)]) for i in range(100)]
