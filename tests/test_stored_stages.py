@@ -1,8 +1,11 @@
+import glob
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flightops.operators.joins import asof_join
-from flightops.session import store_stage
+from flightops.session import checkpoint_root, store_stage
+from flightops.sources import store
 
 
 def _plan(df):
@@ -27,3 +30,19 @@ def test_asof_join_sorts_its_rows_once_and_returns_matched_rows_alone(spark):
     assert [tuple(r) for r in joined.select("id", "k", "s", "name").collect()] == [(1, "x", 100, "b")]
     assert joined.columns == ["id", "k", "s", "t", "name"]
     assert _plan(joined).count("Sort [") == 1
+
+
+def test_merged_table_is_not_kept_in_memory_while_it_is_rewritten(spark, tmp_path):
+    def cached():
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def checkpoints():
+        return len(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/rdd-*"))
+
+    before = cached(), checkpoints()
+    path = str(tmp_path / "table")
+    store.upsert(spark, path, spark.range(10).select("id", F.lit("old").alias("state")), ["id"])
+    store.upsert(spark, path, spark.range(5, 15).select("id", F.lit("new").alias("state")), ["id"])
+    assert dict(map(tuple, spark.read.parquet(path).select("id", "state").collect())) == {
+        i: "old" if i < 5 else "new" for i in range(15)}
+    assert (cached(), checkpoints()) == before
