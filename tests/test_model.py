@@ -52,3 +52,25 @@ def test_model_scores_in_a_session_that_observed_a_table(spark):
     assert seen.get == {"n": 3}
     df = spark.createDataFrame(_rows(60), "event_id string, split string, is_cascade int, features array<double>")
     assert mdl.score(mdl.fit_classifier(df), df).where("y_proba between 0 and 1").count() == 60
+
+
+def test_fit_of_nearly_equal_features_takes_few_passes_over_its_rows(spark):
+    rng, rows = random.Random(3), []
+    for i in range(1500):
+        base = rng.gauss(0, 1)
+        x = [base + rng.gauss(0, 0.02 * (k + 1)) for k in range(8)] + [float(rng.random() < 0.01 * (k + 1)) for k in range(8)]
+        rows.append((f"e{i}", "train", int(x[0] - x[3] + x[9] + rng.gauss(0, 1) > 0), x))
+    df = spark.createDataFrame(rows, "event_id string, split string, is_cascade int, features array<double>")
+    before = set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    model = mdl.fit_classifier(df)
+    assert 0 < len(set(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before) < 60
+    grad, g0, weight = mdl.objective_gradient(df, [float(v) for v in model.coefficients.toArray()], float(model.intercept))
+    assert max(abs(g) for g in [*grad, g0]) / weight < 2e-6
+
+
+def test_classes_that_a_feature_tells_apart_still_reach_the_optimum(spark):
+    rows = [(f"e{i}", "train", int(i >= 20), [float(i), float(i % 3)]) for i in range(40)]
+    df = spark.createDataFrame(rows, "event_id string, split string, is_cascade int, features array<double>")
+    model = mdl.fit_classifier(df)
+    grad, g0, weight = mdl.objective_gradient(df, [float(v) for v in model.coefficients.toArray()], float(model.intercept))
+    assert max(abs(g) for g in [*grad, g0]) / weight < 1e-4
