@@ -1,11 +1,12 @@
 import glob
 
+import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flightops.operators.joins import asof_join
 from flightops.session import checkpoint_root, store_stage
-from flightops.sources import store
+from flightops.sources import sinks, store
 
 
 def _plan(df):
@@ -46,3 +47,13 @@ def test_merged_table_is_not_kept_in_memory_while_it_is_rewritten(spark, tmp_pat
     assert dict(map(tuple, spark.read.parquet(path).select("id", "state").collect())) == {
         i: "old" if i < 5 else "new" for i in range(15)}
     assert (cached(), checkpoints()) == before
+
+
+def test_stored_times_take_eight_bytes_and_the_session_keeps_its_setting(spark, tmp_path):
+    setting = "spark.sql.parquet.outputTimestampType"
+    before, rows = spark.conf.get(setting), spark.range(3).select(F.timestamp_seconds("id").alias("at"))
+    stored = store_stage(rows, "times", "at")
+    sinks.write_table(rows, str(tmp_path / "times"))
+    files = [*(f.removeprefix("file:") for f in stored.inputFiles()), *glob.glob(f"{tmp_path}/times/*.parquet")]
+    assert {pq.ParquetFile(f).schema.column(0).physical_type for f in files} == {"INT64"}
+    assert spark.conf.get(setting) == before and stored.exceptAll(rows).count() == 0 < stored.count()
